@@ -65,8 +65,14 @@ def growth_accounting(fact: DataFrame, grain: str, dense: bool = False) -> DataF
     between the first and last active one with zeros, booking churn right after
     activity stops.
     """
-    period, active = GROWTH_COLUMNS[grain]
+    period = GROWTH_COLUMNS[grain][0]
     counts = status_counts(user_status(fact, grain), period)
+    return churn_and_ratio(counts, grain, dense)
+
+
+def churn_and_ratio(counts: DataFrame, grain: str, dense: bool = False) -> DataFrame:
+    """Finish per-period status counts (from :func:`status_counts`) with churn and quick ratio."""
+    period, active = GROWTH_COLUMNS[grain]
     if dense:
         bounds = counts.agg(F.min(period).alias("lo"), F.max(period).alias("hi"))
         spine = bounds.where(F.col("lo").isNotNull()).select(

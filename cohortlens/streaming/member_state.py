@@ -1,0 +1,58 @@
+"""Per-member state function of the streaming growth accounting.
+
+The function runs on executors inside ``applyInPandasWithState``.  This module
+is registered for pickling by value, so the function travels with the query and
+executors need only pyspark, pandas and numpy, not this package.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+_EPOCH = dt.date(1970, 1, 1)
+
+
+def statuses(days: np.ndarray) -> dict[int, str]:
+    """Status of each sorted distinct active day (days since epoch): new, retained or resurrected."""
+    out: dict[int, str] = {}
+    prev = None
+    for d in days.tolist():
+        out[d] = "new" if prev is None else ("retained" if d - prev == 1 else "resurrected")
+        prev = d
+    return out
+
+
+def merge_member_days(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Merge a member's new primary-action days into their state; emit status changes.
+
+    A new day gets a status, and the member's next later day may change status
+    (say from resurrected to retained); each change is a -1 for the old label
+    and a +1 for the new one, so summing deltas per day gives current counts.
+    """
+    old = np.array(state.get[0] if state.exists else [], dtype=np.int64)
+    incoming = [b["day"].to_numpy(dtype=np.int64) for b in batches]
+    merged = np.union1d(old, np.concatenate(incoming) if incoming else np.array([], dtype=np.int64))
+    if len(merged) == len(old):
+        return
+    before, after = statuses(old), statuses(merged)
+    rows = []
+    for d, label in after.items():
+        was = before.get(d)
+        if was != label:
+            if was is not None:
+                rows.append((d, was, -1))
+            rows.append((d, label, 1))
+    state.update((merged.astype(int).tolist(),))
+    if rows:
+        frame = pd.DataFrame(rows, columns=["day", "user_status", "delta"])
+        frame["calendar_date"] = [_EPOCH + dt.timedelta(days=int(d)) for d in frame["day"]]
+        yield frame[["calendar_date", "user_status", "delta"]]
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
