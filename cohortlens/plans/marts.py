@@ -92,9 +92,13 @@ def build_marts(spark: SparkSession, raw: DataFrame, out_dir: str) -> list[tuple
     written: list[tuple[str, int]] = []
     failed: set[str] = set()
     fact_path = f"{out_dir}/build_event_fact"
+    fact = None
     try:
         publish_event_fact(raw, fact_path)
-        written.append(("build_event_fact", read_event_fact(spark, fact_path).count()))
+        # One relation over the stored fact: its partition listing is done once
+        # and shared by every metric below.
+        fact = read_event_fact(spark, fact_path)
+        written.append(("build_event_fact", fact.count()))
     except Exception:
         log.exception("build_event_fact failed")
         failed.add("build_event_fact")
@@ -104,9 +108,8 @@ def build_marts(spark: SparkSession, raw: DataFrame, out_dir: str) -> list[tuple
             failed.add(name)
             continue
         try:
-            inp = raw if source is None else read_event_fact(spark, fact_path)
             path = f"{out_dir}/{name}"
-            publish(build(inp), path)
+            publish(build(raw if source is None else fact), path)
             written.append((name, spark.read.parquet(path).count()))
         except Exception:
             log.exception("%s failed", name)
