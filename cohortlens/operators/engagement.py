@@ -16,8 +16,9 @@ def category_engagement(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> Da
     """Per month, action and category: members, reach, miles and averages, before ``cutoff``.
 
     Rows are first reduced to one per month, action, category and member (miles
-    and row counts summed), which serves both the group counts and the month's
-    distinct members across both actions.  A null category is a group of its
+    and row counts summed), then counted per group; the month's distinct
+    members across both actions come from the same rows, which Catalyst prunes
+    to a second narrow scan of two columns.  A null category is a group of its
     own.  Miles per event divides by every row, null amounts included.
     """
     rows = fact.where(F.col("event_type").isin(*PRIMARY_EVENT_TYPES) & (F.col("event_date") < F.lit(cutoff)))
@@ -31,13 +32,7 @@ def category_engagement(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> Da
         F.sum("miles").cast("double").alias("total_miles"),
         F.sum("events").alias("events"),
     )
-    monthly = (
-        per_member.where(F.col("user_id").isNotNull())
-        .select("event_month", "user_id")
-        .distinct()
-        .groupBy("event_month")
-        .agg(F.count(F.lit(1)).alias("total_active_users"))
-    )
+    monthly = per_member.groupBy("event_month").agg(F.count_distinct("user_id").alias("total_active_users"))
     out = groups.join(monthly, "event_month", "left")
     return out.select(
         *keys,
