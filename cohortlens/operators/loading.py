@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.sources.lines import parse_event_lines
+from cohortlens.sources.lines import bad_lines, good_lines
 from cohortlens.sources.tables import EVENT_COLUMNS
 
 RAW_COLUMNS = EVENT_COLUMNS + ("load_batch", "loaded_at")
@@ -41,55 +41,57 @@ def waiting_files(lines: DataFrame, load_log: DataFrame) -> DataFrame:
     return lines.select("file_name").distinct().join(done, "file_name", "left_anti")
 
 
-def ingest_lines(lines: DataFrame, first_batch: DataFrame | int, loaded_at: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parse waiting lines into raw rows stamped with a new batch per file.
+def stamp_batches(
+    checked: DataFrame, files: DataFrame, first_batch: DataFrame | int, loaded_at: dt.datetime
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Good rows, bad lines and a per-file report from checked lines, with a new batch per file.
 
-    Returns ``(good, bad, report)``: ``good`` has the eight event columns,
-    ``file_name``, ``line_no``, ``load_batch`` and ``loaded_at``; ``bad`` holds
-    quarantined lines with a reason; ``report`` has good and bad line counts per
-    file with its batch id.
+    ``checked`` comes from :func:`cohortlens.sources.lines.check_event_lines`;
+    store it first (the jobs do) so the three outputs share one parse.  Returns
+    ``(good, bad, report)``: ``good`` has the eight event columns,
+    ``file_name``, ``line_no``, ``load_batch`` and ``loaded_at``; ``bad`` the
+    quarantined lines with a reason; ``report`` good and bad line counts per
+    file with its batch id (files of ``files`` without any line count zero).
     """
-    good, bad = parse_event_lines(lines)
-    batches = file_batches(lines, first_batch)
-    good = good.join(batches, "file_name").select(
+    batches = file_batches(files, first_batch)
+    good = good_lines(checked).join(batches, "file_name").select(
         *EVENT_COLUMNS, "file_name", "line_no", "load_batch", F.lit(loaded_at).cast("timestamp").alias("loaded_at")
     )
-    good_counts = good.groupBy("file_name").agg(F.count(F.lit(1)).alias("good_lines"))
-    bad_counts = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("bad_lines"))
-    report = (
-        batches.join(good_counts, "file_name", "left")
-        .join(bad_counts, "file_name", "left")
-        .select(
-            "file_name",
-            "load_batch",
-            F.coalesce("good_lines", F.lit(0)).cast("long").alias("good_lines"),
-            F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"),
-        )
+    bad = bad_lines(checked)
+    counts = checked.groupBy("file_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("good_lines"), F.count_if(F.col("reason").isNotNull()).alias("bad_lines")
+    )
+    report = batches.join(counts, "file_name", "left").select(
+        "file_name",
+        "load_batch",
+        F.coalesce("good_lines", F.lit(0)).cast("long").alias("good_lines"),
+        F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"),
     )
     return good, bad, report
 
 
 def resume_loads(
-    raw: DataFrame, lines: DataFrame, load_log: DataFrame, restart_at: dt.datetime
+    raw: DataFrame, checked: DataFrame, waiting: DataFrame, load_log: DataFrame, restart_at: dt.datetime
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The raw table and load log after finishing every waiting file.
 
-    Rows of ``done`` attempts are kept as they are (repeats included); rows of
-    ``failed`` or ``running`` attempts are dropped; each waiting file's good
-    lines are added under a new batch id with ``loaded_at = restart_at``, and
-    the log gets one ``done`` attempt per such file with its row count.  Rows
-    whose batch is missing from the log are kept, since no attempt says they
-    were stopped.  Running it again on its own output adds nothing.
+    ``waiting`` lists the files to load (:func:`waiting_files`) and ``checked``
+    holds their checked lines.  Rows of ``done`` attempts are kept as they are
+    (repeats included); rows of ``failed`` or ``running`` attempts are dropped;
+    each waiting file's good lines are added under a new batch id with
+    ``loaded_at = restart_at``, and the log gets one ``done`` attempt per file
+    with its row count.  Rows whose batch is missing from the log are kept,
+    since no attempt says they were stopped.  Running it again on its own
+    output adds nothing.
 
     Returns ``(raw_after, log_after, good, bad)``.
     """
     stopped = load_log.where(F.col("status").isin("failed", "running")).select("load_batch")
     kept = raw.join(stopped, "load_batch", "left_anti").select(*RAW_COLUMNS)
-    waiting = lines.join(waiting_files(lines, load_log), "file_name", "left_semi")
     base = load_log.select("load_batch").unionByName(raw.select("load_batch")).agg(
         F.coalesce(F.max("load_batch"), F.lit(0)).alias("base")
     )
-    good, bad, report = ingest_lines(waiting, base, restart_at)
+    good, bad, report = stamp_batches(checked, waiting, base, restart_at)
     raw_after = kept.unionByName(good.select(*RAW_COLUMNS))
     new_log = report.select(
         "load_batch",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import loading, loads
+from cohortlens.sources.lines import check_event_lines
 from cohortlens.sources.storage import new_run_dir, publish, read_table
 from cohortlens.sources.tables import (
     EVENT_COLUMNS,
@@ -65,16 +66,19 @@ def load_batch_files(
 ) -> DataFrame:
     """Parse batch-file lines and load them; return the per-file report.
 
-    Good rows are first written to ``staged_path`` (with file name and line
-    number, so a load can be audited line by line), then appended to the raw
-    table at ``raw_path`` with the raw schema.  Bad lines go to
-    ``quarantine_path`` with a reason.  The report lists good and bad line counts
-    per file with its new batch id.
+    Every line is checked once and the result stored at ``staged_path/checked``;
+    good rows (with file name and line number, so a load can be audited line
+    by line) go to ``staged_path/good`` and are appended to the raw table at
+    ``raw_path`` with the raw schema.  Bad lines go to ``quarantine_path`` with
+    a reason.  The report lists good and bad line counts per file with its new
+    batch id.
     """
-    good, bad, report = loading.ingest_lines(lines, first_batch, loaded_at)
-    publish(good, staged_path)
+    publish(check_event_lines(lines), f"{staged_path}/checked")
+    checked = read_table(spark, f"{staged_path}/checked")
+    good, bad, report = loading.stamp_batches(checked, lines.select("file_name").distinct(), first_batch, loaded_at)
+    publish(good, f"{staged_path}/good")
     publish(bad, quarantine_path)
-    staged = read_table(spark, staged_path)
+    staged = read_table(spark, f"{staged_path}/good")
     staged.select(*RAW_EVENT_SCHEMA.fieldNames()).write.mode("append").parquet(raw_path)
     return report
 
@@ -92,7 +96,7 @@ def ingest_event_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, lines, f"{run}/raw", f"{run}/quarantine", f"{run}/staged", base, dt.datetime.now(dt.timezone.utc)
     )
     publish(report.coalesce(1), f"{run}/report")
-    return read_table(spark, f"{run}/staged").select(*PARSED_COLUMNS)
+    return read_table(spark, f"{run}/staged/good").select(*PARSED_COLUMNS)
 
 
 def restart_loads(
@@ -105,13 +109,17 @@ def restart_loads(
 ) -> DataFrame:
     """Finish every waiting file and store the new raw table and load log under ``out_dir``.
 
-    Writes ``raw`` (kept rows plus each waiting file loaded in full),
-    ``quarantine`` and, last, ``load_log`` with one ``done`` attempt per file.
+    The waiting files' lines are checked once into ``out_dir/checked``; then
+    ``raw`` (kept rows plus each waiting file loaded in full), ``quarantine``
+    and, last, ``load_log`` with one ``done`` attempt per file are written.
     Inputs are never modified, so a stop at any point leaves them intact and a
     restart with the same ``restart_at`` writes the same tables.  Returns the
     new raw table.
     """
-    raw_after, log_after, _good, bad = loading.resume_loads(raw, lines, load_log, restart_at)
+    waiting = loading.waiting_files(lines, load_log)
+    publish(check_event_lines(lines.join(waiting, "file_name", "left_semi")), f"{out_dir}/checked")
+    checked = read_table(spark, f"{out_dir}/checked")
+    raw_after, log_after, _good, bad = loading.resume_loads(raw, checked, waiting, load_log, restart_at)
     publish(raw_after, f"{out_dir}/raw")
     publish(bad, f"{out_dir}/quarantine")
     publish(log_after.coalesce(1), f"{out_dir}/load_log")

@@ -28,19 +28,20 @@ from cohortlens.sources.tables import EVENT_COLUMNS
 # The header line every batch file starts with.
 HEADER = ",".join(EVENT_COLUMNS)
 
-_BOM = "﻿"
-# One CSV field: a quoted field with doubled quotes inside, or unquoted text.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-_LINE = "^" + ",".join(f"({_FIELD})" for _ in EVENT_COLUMNS) + "$"
+_BOM = "\ufeff"
+# One CSV field after its separating comma: a quoted field with doubled quotes
+# inside, or unquoted text.  Matched over "," + line, every field has a comma
+# in front, so no match is empty.
+_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 _TIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)( UTC|Z|[+-]\d{2}:\d{2})?$"
 _AMOUNT = r"^-?\d+(?:\.\d+)?$"
+LINE_COLUMNS = ("file_name", "line_no", "line")
 
 
 def _unquote(field: Column) -> Column:
     """CSV field text to its value: strip quotes, undouble inner quotes, empty to null."""
-    quoted = field.startswith('"')
     inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-    return F.when(field == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(field)
+    return F.when(field == "", F.lit(None).cast("string")).when(field.startswith('"'), inner).otherwise(field)
 
 
 def parse_time(text: Column) -> Column:
@@ -51,55 +52,74 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), iso.try_cast("timestamp"))
 
 
-def parse_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``(file_name, line_no, line)`` rows into good events and bad lines.
+def check_event_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank, non-header line with its parsed columns and a ``reason`` (null when good).
 
-    Returns ``(good, bad)``. ``good`` has the eight raw event columns in header
-    order plus ``file_name`` and ``line_no``; repeated lines give repeated rows.
-    ``bad`` has ``file_name, line_no, line, reason`` for every non-blank,
-    non-header line that fails a rule; ``line`` is the text as stored.
+    Columns: ``file_name, line_no, line``, the eight raw event columns (typed)
+    and ``reason`` (``field_count``, ``bad_event_time`` or ``bad_miles_amount``).
+    Each line is split by one regular-expression pass; the split is valid when
+    it has exactly eight fields that join back to the whole line.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    staged = lines.select("file_name", "line_no", "line", text.alias("_text"))
-    staged = staged.where(
-        (F.trim(F.col("_text")) != "")
-        & (F.regexp_replace(F.col("_text"), "^" + _BOM, "") != HEADER)
+    staged = lines.select(*LINE_COLUMNS, text.alias("_text")).where(
+        (F.trim(F.col("_text")) != "") & (F.regexp_replace(F.col("_text"), "^" + _BOM, "") != HEADER)
     )
-    fields = [
-        _unquote(F.regexp_extract(F.col("_text"), _LINE, i + 1)).alias(f"_f{i}")
-        for i in range(len(EVENT_COLUMNS))
-    ]
-    parsed = staged.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.col("_text").rlike(_LINE).alias("_shape_ok"),
-        *fields,
+    split = staged.select(
+        *LINE_COLUMNS, "_text", F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_FIELD), 1).alias("_raw")
     )
-    time_text, amount_text = F.col("_f0"), F.col("_f4")
-    event_time = parse_time(time_text)
-    checked = parsed.select(
-        "file_name",
-        "line_no",
-        "line",
-        *[F.col(f"_f{i}") for i in range(len(EVENT_COLUMNS))],
-        event_time.alias("_time"),
+    shaped = split.select(
+        *LINE_COLUMNS,
+        ((F.size("_raw") == len(EVENT_COLUMNS)) & (F.array_join("_raw", ",") == F.col("_text"))).alias("_shape_ok"),
+        F.transform("_raw", _unquote).alias("_f"),
+    )
+    f = F.col("_f")
+    # get() is null past the end of a short split, so malformed lines never raise.
+    typed = shaped.select(
+        *LINE_COLUMNS,
+        "_shape_ok",
+        F.get(f, 0).alias("_time_text"),
+        F.get(f, 4).alias("_amount_text"),
+        *[F.get(f, i).alias(f"_f{i}") for i in range(1, len(EVENT_COLUMNS)) if i != 4],
+    )
+    timed = typed.withColumn("_time", parse_time(F.col("_time_text")))
+    time_text, amount_text, event_time = F.col("_time_text"), F.col("_amount_text"), F.col("_time")
+    reason = (
         F.when(~F.col("_shape_ok"), F.lit("field_count"))
         .when(time_text.isNotNull() & event_time.isNull(), F.lit("bad_event_time"))
         .when(amount_text.isNotNull() & ~amount_text.rlike(_AMOUNT), F.lit("bad_miles_amount"))
-        .alias("reason"),
     )
-    good = checked.where(F.col("reason").isNull()).select(
-        F.col("_time").alias("event_time"),
-        F.col("_f1").alias("user_id"),
-        F.col("_f2").alias("event_type"),
-        F.col("_f3").alias("transaction_category"),
-        F.col("_f4").cast("double").alias("miles_amount"),
-        F.col("_f5").alias("platform"),
-        F.col("_f6").alias("utm_source"),
-        F.col("_f7").alias("country"),
-        "file_name",
-        "line_no",
+    ok = F.col("_shape_ok")
+    values = {
+        "event_time": event_time,
+        "miles_amount": amount_text.try_cast("double"),
+        **{name: F.col(f"_f{i}") for i, name in enumerate(EVENT_COLUMNS) if name not in ("event_time", "miles_amount")},
+    }
+    return timed.select(
+        *LINE_COLUMNS,
+        *[F.when(ok, values[name]).alias(name) for name in EVENT_COLUMNS],
+        reason.alias("reason"),
     )
-    bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return good, bad
+
+
+def good_lines(checked: DataFrame) -> DataFrame:
+    """Good rows of :func:`check_event_lines`: the eight raw columns plus ``file_name, line_no``."""
+    return checked.where(F.col("reason").isNull()).select(*EVENT_COLUMNS, "file_name", "line_no")
+
+
+def bad_lines(checked: DataFrame) -> DataFrame:
+    """Quarantined lines of :func:`check_event_lines`: ``file_name, line_no, line, reason``."""
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def parse_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``(file_name, line_no, line)`` rows into good events and bad lines.
+
+    Returns ``(good, bad)``. ``good`` has the eight raw event columns in header
+    order plus ``file_name`` and ``line_no``; repeated lines give repeated rows.
+    ``bad`` has ``file_name, line_no, line, reason`` for every non-blank,
+    non-header line that fails a rule; ``line`` is the text as stored.  Jobs
+    that need both should store :func:`check_event_lines` once and split the
+    stored table, so the parse runs once.
+    """
+    checked = check_event_lines(lines)
+    return good_lines(checked), bad_lines(checked)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.sources.lines import parse_event_lines
+from cohortlens.sources.lines import bad_lines, check_event_lines, good_lines
 from cohortlens.sources.tables import EVENT_COLUMNS, EVENT_LINES_SCHEMA, RAW_EVENT_SCHEMA
 from cohortlens.streaming.sinks import read_batches, run_query
 
@@ -35,7 +35,8 @@ def run_ingest(
     lines = spark.readStream.schema(EVENT_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        good, bad = parse_event_lines(batch)
+        checked = check_event_lines(batch).persist()
+        good, bad = good_lines(checked), bad_lines(checked)
         stamped = good.select(
             *EVENT_COLUMNS,
             F.lit(first_batch + batch_id + 1).cast("long").alias("load_batch"),
@@ -45,6 +46,7 @@ def run_ingest(
         )
         stamped.write.mode("overwrite").parquet(f"{out_dir}/raw/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        checked.unpersist()
 
     run_query(lines.writeStream.foreachBatch(load), checkpoint, trigger)
 
