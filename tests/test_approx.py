@@ -12,7 +12,9 @@ from cohortlens.sources.tables import read_miles_events
 
 @pytest.fixture(scope="module")
 def fact(spark, mid_dir):
-    return stage_events(read_miles_events(spark, mid_dir)).cache()
+    cached = stage_events(read_miles_events(spark, mid_dir)).cache()
+    yield cached
+    cached.unpersist()
 
 
 def _within(est, exact, rel=0.05):

@@ -14,7 +14,9 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def fact(spark):
-    return stage_events(golden_raw(spark)).cache()
+    cached = stage_events(golden_raw(spark)).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_dau_zero_filled_spine(spark, fact):

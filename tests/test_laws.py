@@ -13,7 +13,9 @@ from tests.helpers import rows_of
 
 @pytest.fixture(scope="module")
 def fact(spark, small_dir):
-    return stage_events(read_miles_events(spark, small_dir)).cache()
+    cached = stage_events(read_miles_events(spark, small_dir)).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_core_never_exceeds_active(fact, spark):
