@@ -18,6 +18,9 @@ from cohortlens.sources.tables import read_miles_events
 
 log = logging.getLogger(__name__)
 
+# Largest touched-date list the refresh broadcasts (about a century of days).
+MAX_BROADCAST_DATES = 40_000
+
 FACT_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
@@ -134,8 +137,9 @@ def refresh_event_fact(
     all raw rows of that date (so late rows for old dates land, and a rerun with
     the same ``since`` writes the same partitions); all other partitions stay as
     they are.  The raw scan is narrowed by a pushed-down ``event_time`` range
-    over the touched dates.  The touched-date table is broadcast: it holds at
-    most one row per calendar date, however many rows arrived.  Each run
+    over the touched dates.  The touched-date table holds at most one row per
+    calendar date, however many rows arrived; it is broadcast when its counted
+    size is within ``MAX_BROADCAST_DATES`` and joined normally beyond that.  Each run
     appends its ``since`` and the ``loaded_at`` reached to the run log at
     ``state_path``; :func:`last_refresh` reads where the next run starts.
     Returns the ``loaded_at`` reached.
@@ -159,7 +163,8 @@ def refresh_event_fact(
         if bounds["nulls"]:
             scope = scope | F.col("event_time").isNull()
         fact = stage_events(raw.where(scope))
-        rebuilt = fact.join(F.broadcast(touched), fact["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
+        dates = F.broadcast(touched) if bounds["n"] <= MAX_BROADCAST_DATES else touched
+        rebuilt = fact.join(dates, fact["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
         replace_partitions(rebuilt, fact_path, "event_date")
     reached = reached or since
     runs = spark.createDataFrame([(since, reached)], "since timestamp, loaded_at_reached timestamp")
