@@ -103,30 +103,19 @@ def rolling_active_users(
     days = user_days(fact).select("user_id", "event_date")
     nxt = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
     days = days.withColumn("next_date", nxt)
-    deltas = []
+    edges = []
     for w in windows:
         last = F.date_add("event_date", w - 1)
-        last = F.when(F.col("next_date").isNull(), last).otherwise(
-            F.least(last, F.date_sub("next_date", 1))
-        )
+        last = F.when(F.col("next_date").isNull(), last).otherwise(F.least(last, F.date_sub("next_date", 1)))
         lo = F.greatest(F.col("event_date"), F.lit(start))
         hi = F.least(last, F.lit(end))
-        ranged = days.select(lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi"))
-        deltas.append(
-            ranged.select(
-                F.explode(
-                    F.array(
-                        F.struct(F.col("lo").alias("d"), F.lit(1).alias("v")),
-                        F.struct(F.date_add("hi", 1).alias("d"), F.lit(-1).alias("v")),
-                    )
-                ).alias("e"),
-                F.lit(w).alias("w"),
-            ).select("w", "e.d", "e.v")
-        )
-    all_deltas = deltas[0]
-    for extra in deltas[1:]:
-        all_deltas = all_deltas.unionByName(extra)
-    per_day = all_deltas.groupBy("d").pivot("w", list(windows)).agg(F.sum("v"))
+        step = F.when(lo <= hi, F.lit(1)).otherwise(F.lit(0))
+        edges.append(F.struct(F.lit(w).alias("w"), lo.alias("d"), step.alias("v")))
+        edges.append(F.struct(F.lit(w).alias("w"), F.date_add(hi, 1).alias("d"), (-step).alias("v")))
+    deltas = days.select(F.explode(F.array(*edges)).alias("e")).select("e.*").where(F.col("v") != 0)
+    per_day = deltas.groupBy("d").agg(
+        *[F.sum(F.when(F.col("w") == w, F.col("v")).otherwise(0)).alias(str(w)) for w in windows]
+    )
     spine = date_spine(spark, start, end)
     joined = spine.join(per_day, spine["calendar_date"] == per_day["d"], "left")
     running = Window.orderBy("calendar_date").rowsBetween(Window.unboundedPreceding, 0)

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import periods_between, utc_date
 from cohortlens.operators.activity import user_periods
-from cohortlens.operators.staging import DEFAULT_CUTOFF, user_days, valid_activity
+from cohortlens.operators.members import TOUCH_COLUMNS, member_days, size_from_day_zero
+from cohortlens.operators.staging import DEFAULT_CUTOFF, valid_activity
 
-# First-touch attributes, as (source column, first-touch column).
-TOUCH_COLUMNS = (("country", "first_country"), ("platform", "first_platform"), ("utm_source", "first_utm_source"))
 SEGMENTS = tuple(src for src, _ in TOUCH_COLUMNS)
 
 
@@ -48,12 +47,6 @@ def first_touch(fact: DataFrame) -> DataFrame:
     )
 
 
-def _offsets(members: DataFrame, days: DataFrame) -> DataFrame:
-    """Join members (with ``cohort_date``) to their active days; add ``days_since_cohort``."""
-    joined = members.join(days, "user_id")
-    return joined.withColumn("days_since_cohort", F.datediff("event_date", "cohort_date").cast("long"))
-
-
 def _rates(df: DataFrame, churn: bool = True) -> DataFrame:
     rate = F.col("retained_users") / F.col("cohort_size")
     df = df.withColumn("retention_rate", rate.cast("double"))
@@ -67,14 +60,12 @@ def retention_overall(fact: DataFrame) -> DataFrame:
 
     ``cohort_size`` is every member, including those too recent to reach day N,
     so late offsets understate retention; only offsets with a retained member
-    have rows.
+    have rows.  One scan: member-days counted per offset, the size read off
+    offset 0 of the same small result.
     """
-    days = user_days(fact).select("user_id", "event_date")
-    first = F.min("event_date").over(Window.partitionBy("user_id"))
-    offsets = days.select("user_id", F.datediff("event_date", first).cast("long").alias("days_since_cohort"))
-    retained = offsets.groupBy("days_since_cohort").agg(F.count(F.lit(1)).alias("retained_users"))
-    size = offsets.where(F.col("days_since_cohort") == 0).agg(F.count(F.lit(1)).alias("cohort_size"))
-    out = retained.crossJoin(F.broadcast(size))
+    counts = member_days(fact).groupBy("days_since_cohort").agg(F.count(F.lit(1)).alias("retained_users"))
+    counts = counts.withColumn("_z", F.when(F.col("days_since_cohort") == 0, F.col("retained_users")).otherwise(0))
+    out = size_from_day_zero(counts, [], "_z")
     return _rates(out).select(
         "days_since_cohort", "retained_users", "cohort_size", "retention_rate", "churn_rate"
     )
@@ -92,19 +83,17 @@ def retention_by_segment(
     cohort date before ``cutoff`` count as retained (their later activity
     counts too).  By default ``cohort_size`` counts every member of the segment,
     late joiners included, so day 0 can be below 1; ``eligible_only=True``
-    counts only members who joined before the cutoff.
+    counts only members who joined before the cutoff.  One scan of the events.
     """
     touch = dict(TOUCH_COLUMNS)[segment]
-    members = first_touch(fact).select("user_id", "cohort_date", F.col(touch).alias(segment))
-    members = members.where(F.col(segment).isNotNull())
-    early = members.where(F.col("cohort_date") < F.lit(cutoff))
-    sized = early if eligible_only else members
-    sizes = sized.groupBy(segment).agg(F.count(F.lit(1)).alias("cohort_size"))
-    days = user_days(fact).select("user_id", "event_date")
-    retained = _offsets(early, days).groupBy("days_since_cohort", segment).agg(
-        F.count(F.lit(1)).alias("retained_users")
+    days = member_days(fact, touch=True).where(F.col(touch).isNotNull())
+    early = F.col("cohort_date") < F.lit(cutoff)
+    day_zero = F.col("days_since_cohort") == 0
+    counts = days.groupBy("days_since_cohort", F.col(touch).alias(segment)).agg(
+        F.count_if(early).alias("retained_users"),
+        F.count_if(day_zero & early if eligible_only else day_zero).alias("_z"),
     )
-    out = retained.join(sizes, segment)
+    out = size_from_day_zero(counts, [segment], "_z").where(F.col("retained_users") > 0)
     return _rates(out).select(
         "days_since_cohort", segment, "retained_users", "cohort_size", "retention_rate", "churn_rate"
     )
@@ -113,27 +102,19 @@ def retention_by_segment(
 def retention_eligible(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """First-touch curves for country, platform and source, counting only pre-cutoff members.
 
-    One join of members to member-days serves all three segment columns: each
-    joined row is fanned out to its three ``(segment_column, segment_value)``
-    pairs before the final count.
+    Each member-day of a pre-cutoff member is fanned out to its three
+    ``(segment_column, segment_value)`` pairs before one count.
     """
-    members = first_touch(fact).where(F.col("cohort_date") < F.lit(cutoff))
+    days = member_days(fact, touch=True).where(F.col("cohort_date") < F.lit(cutoff))
     pairs = F.explode(
         F.array(*[F.struct(F.lit(src).alias("segment_column"), F.col(dst).alias("segment_value")) for src, dst in TOUCH_COLUMNS])
     )
-    member_segments = members.select("user_id", "cohort_date", pairs.alias("s")).select(
-        "user_id", "cohort_date", "s.segment_column", "s.segment_value"
-    ).where(F.col("segment_value").isNotNull())
+    fanned = days.select("days_since_cohort", pairs.alias("s")).select("days_since_cohort", "s.*")
     keys = ["segment_column", "segment_value"]
-    sizes = member_segments.groupBy(*keys).agg(F.count(F.lit(1)).alias("cohort_size"))
-    days = user_days(fact).select("user_id", "event_date")
-    per_member = _offsets(members.select("user_id", "cohort_date"), days).select("user_id", "days_since_cohort")
-    retained = (
-        per_member.join(member_segments.select("user_id", *keys), "user_id")
-        .groupBy(*keys, "days_since_cohort")
-        .agg(F.count(F.lit(1)).alias("retained_users"))
+    counts = fanned.where(F.col("segment_value").isNotNull()).groupBy(*keys, "days_since_cohort").agg(
+        F.count(F.lit(1)).alias("retained_users"), F.count_if(F.col("days_since_cohort") == 0).alias("_z")
     )
-    out = retained.join(sizes, keys)
+    out = size_from_day_zero(counts, keys, "_z")
     return _rates(out).select(*keys, "days_since_cohort", "retained_users", "cohort_size", "retention_rate", "churn_rate")
 
 
@@ -143,36 +124,22 @@ def retention_segment_cube(fact: DataFrame) -> DataFrame:
     Member-days are first counted per full ``(country, platform, utm_source,
     offset)`` combination; the eight grouping sets then roll those counts up,
     so the ``Expand`` multiplies only the pre-aggregated rows.  ``by_*`` flags
-    tell a subtotal apart from a real null value.
+    tell a subtotal apart from a real null value; each group's size is its
+    offset-0 count.
     """
-    members = first_touch(fact).select(
-        "user_id",
-        "cohort_date",
-        F.col("first_country").alias("country"),
-        F.col("first_platform").alias("platform"),
-        F.col("first_utm_source").alias("utm_source"),
-    )
-    days = user_days(fact).select("user_id", "event_date")
     dims = list(SEGMENTS)
-    fine = _offsets(members, days).groupBy(*dims, "days_since_cohort").agg(F.count(F.lit(1)).alias("n"))
-    fine_sizes = members.groupBy(*dims).agg(F.count(F.lit(1)).alias("n"))
-    sets = [[d for d, keep in zip(dims, mask) if keep] for mask in _masks(len(dims))]
-    flags = [(F.grouping(d) == 0).alias(f"by_{d}") for d in dims]
-
-    retained = fine.groupingSets([s + ["days_since_cohort"] for s in sets], *dims, "days_since_cohort").agg(
-        F.sum("n").cast("long").alias("retained_users"), *flags
+    days = member_days(fact, touch=True).select(
+        *[F.col(dst).alias(src) for src, dst in TOUCH_COLUMNS], "days_since_cohort"
     )
-    sizes = fine_sizes.groupingSets(sets, *dims).agg(F.sum("n").cast("long").alias("cohort_size"), *flags)
-    keys = [f"by_{d}" for d in dims]
-    cond = [retained[k] == sizes[k] for k in keys] + [retained[d].eqNullSafe(sizes[d]) for d in dims]
-    out = retained.join(sizes, cond).select(
-        *[retained[k] for k in keys],
-        *[retained[d] for d in dims],
-        "days_since_cohort",
-        "retained_users",
-        "cohort_size",
+    fine = days.groupBy(*dims, "days_since_cohort").agg(F.count(F.lit(1)).alias("n"))
+    sets = [[d for d, keep in zip(dims, mask) if keep] + ["days_since_cohort"] for mask in _masks(len(dims))]
+    flags = [(F.grouping(d) == 0).alias(f"by_{d}") for d in dims]
+    rolled = fine.groupingSets(sets, *dims, "days_since_cohort").agg(F.sum("n").cast("long").alias("retained_users"), *flags)
+    rolled = rolled.withColumn("_z", F.when(F.col("days_since_cohort") == 0, F.col("retained_users")).otherwise(0))
+    out = size_from_day_zero(rolled, [f"by_{d}" for d in dims] + dims, "_z")
+    return _rates(out, churn=False).select(
+        *[f"by_{d}" for d in dims], *dims, "days_since_cohort", "retained_users", "cohort_size", "retention_rate"
     )
-    return _rates(out, churn=False)
 
 
 def _masks(n: int) -> list[tuple[bool, ...]]:
@@ -183,7 +150,7 @@ def cohort_retention(fact: DataFrame, grain: str) -> DataFrame:
     """Cohort triangle by Monday week or month: share of each cohort active in each later period.
 
     Every member is active in their own cohort period, so the cohort size is
-    the count at offset 0 and needs no second pass over members.
+    the offset-0 count of the same small result.
     """
     names = {"week": ("cohort_week", "weeks_since_cohort"), "month": ("cohort_month", "months_since_cohort")}
     cohort_col, since_col = names[grain]
@@ -193,6 +160,6 @@ def cohort_retention(fact: DataFrame, grain: str) -> DataFrame:
         first.alias(cohort_col), periods_between(F.col("period"), first, grain).alias(since_col)
     )
     counts = offsets.groupBy(cohort_col, since_col).agg(F.count(F.lit(1)).alias("retained_users"))
-    sizes = counts.where(F.col(since_col) == 0).select(cohort_col, F.col("retained_users").alias("cohort_size"))
-    out = counts.join(sizes, cohort_col)
+    counts = counts.withColumn("_z", F.when(F.col(since_col) == 0, F.col("retained_users")).otherwise(0))
+    out = size_from_day_zero(counts, [cohort_col], "_z")
     return _rates(out, churn=False).select(cohort_col, since_col, "retained_users", "cohort_size", "retention_rate")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_start
 from cohortlens.functions.events import PRIMARY_EVENT_TYPES
-from cohortlens.operators.staging import user_days, valid_activity
+from cohortlens.operators.members import member_days
+from cohortlens.operators.staging import valid_activity
 
 # log2 of the HLL bucket count: 2^14 buckets, about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -46,22 +47,21 @@ def approx_mau(fact: DataFrame, lg_k: int = HLL_LG_K, daily: DataFrame | None =
 
 
 def approx_retention_overall(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Day-N retention with distinct members per offset and overall estimated by sketches.
+    """Day-N retention with distinct members per offset estimated by sketches.
 
-    The cohort date of each member is exact (a minimum per member); the counts
-    per day offset and the cohort size come from HLL sketches, so the final
-    aggregation holds one small sketch per offset instead of member sets.
+    The cohort date of each member is exact (a minimum per member over
+    member-days); members per day offset come from one HLL sketch per offset,
+    so the final aggregation holds one small sketch per offset instead of
+    member sets.  Every member is active at offset 0, so that offset's estimate
+    is the cohort size estimate.
     """
-    days = user_days(fact).select("user_id", "event_date")
-    first = F.min("event_date").over(Window.partitionBy("user_id"))
-    offsets = days.select("user_id", F.datediff("event_date", first).cast("long").alias("days_since_cohort"))
-    retained = offsets.groupBy("days_since_cohort").agg(F.hll_sketch_agg("user_id", lg_k).alias("s")).select(
+    days = member_days(fact)
+    retained = days.groupBy("days_since_cohort").agg(F.hll_sketch_agg("user_id", lg_k).alias("s")).select(
         "days_since_cohort", F.hll_sketch_estimate("s").cast("double").alias("retained_estimate")
     )
-    size = days.agg(F.hll_sketch_agg("user_id", lg_k).alias("s")).select(
-        F.hll_sketch_estimate("s").cast("double").alias("cohort_estimate")
-    )
-    return retained.crossJoin(F.broadcast(size)).select(
+    size = F.max(F.when(F.col("days_since_cohort") == 0, F.col("retained_estimate"))).over(Window.partitionBy())
+    out = retained.withColumn("cohort_estimate", size)
+    return out.select(
         "days_since_cohort",
         "retained_estimate",
         "cohort_estimate",

@@ -4,30 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.events import earnings_bucket
-from cohortlens.operators.staging import DEFAULT_CUTOFF, user_days, valid_activity
-from cohortlens.operators.retention import user_cohorts
+from cohortlens.operators.members import member_days, size_from_day_zero, with_first_week_earnings
+from cohortlens.operators.staging import DEFAULT_CUTOFF
 
 
 def first_week_earnings(fact: DataFrame, days: int = 7) -> DataFrame:
     """Miles earned on ``first <= event_date < first + days``, ``first`` being the cohort date.
 
-    Earn rows are summed per member and day before the join to the cohort dates,
-    so a member with a huge share of rows reaches the join as at most one row
-    per day.  Null amounts are skipped; the sum is null when all are null.
+    Built from member-days (earn sums per member and day, reduced before the
+    shuffle) and a window per member, so no event row is joined back to its
+    member.  Null amounts are skipped; the sum is null when all are null.
     Members without an earn row in the window have no row.
     """
-    earns = valid_activity(fact).where(F.col("event_type") == "miles_earned")
-    per_day = earns.groupBy("user_id", "event_date").agg(F.sum("miles_amount").alias("miles"))
-    cohorts = user_cohorts(fact)
-    window = (F.col("event_date") >= F.col("cohort_date")) & (
-        F.col("event_date") < F.date_add(F.col("cohort_date"), days)
+    md = with_first_week_earnings(member_days(fact, earnings=True), days)
+    return md.where("has_first_week_earn").groupBy("user_id").agg(
+        F.max("first_week_earnings").alias("first_week_earnings")
     )
-    joined = per_day.join(cohorts, "user_id").where(window)
-    return joined.groupBy("user_id").agg(F.sum("miles").cast("double").alias("first_week_earnings"))
 
 
 def earnings_buckets(earnings: DataFrame) -> DataFrame:
@@ -38,19 +34,17 @@ def earnings_buckets(earnings: DataFrame) -> DataFrame:
 def triangle_retention(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, days: int = 7) -> DataFrame:
     """Day-N retention per first-week earnings band, counting activity dated before ``cutoff``.
 
-    ``cohort_size`` counts every member of the band with no cutoff, so members
-    who joined after the cutoff count only there.
+    ``cohort_size`` counts every member of the band with no cutoff (the
+    offset-0 count), so members who joined after the cutoff count only there.
+    One scan: member-days carry their member's band through a window.
     """
-    buckets = earnings_buckets(first_week_earnings(fact, days)).select("user_id", "earnings_bucket")
-    sizes = buckets.groupBy("earnings_bucket").agg(F.count(F.lit(1)).alias("cohort_size"))
-    member_days = user_days(fact).select("user_id", "event_date")
-    first = F.min("event_date").over(Window.partitionBy("user_id"))
-    offsets = member_days.select("user_id", "event_date", F.datediff("event_date", first).cast("long").alias("days_since_first_event"))
-    offsets = offsets.where(F.col("event_date") < F.lit(cutoff))
-    retained = offsets.join(buckets, "user_id").groupBy("earnings_bucket", "days_since_first_event").agg(
-        F.count(F.lit(1)).alias("retained_users")
+    md = with_first_week_earnings(member_days(fact, earnings=True), days).where("has_first_week_earn")
+    md = md.withColumn("earnings_bucket", earnings_bucket("first_week_earnings"))
+    counts = md.groupBy("earnings_bucket", F.col("days_since_cohort").alias("days_since_first_event")).agg(
+        F.count_if(F.col("event_date") < F.lit(cutoff)).alias("retained_users"),
+        F.count_if(F.col("days_since_cohort") == 0).alias("_z"),
     )
-    out = retained.join(sizes, "earnings_bucket")
+    out = size_from_day_zero(counts, ["earnings_bucket"], "_z").where(F.col("retained_users") > 0)
     return out.select(
         "earnings_bucket",
         "days_since_first_event",
