@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.dates import month_start
 from cohortlens.functions.events import earnings_bucket
 from cohortlens.operators.members import member_days, size_from_day_zero, with_first_week_earnings
 from cohortlens.operators.staging import DEFAULT_CUTOFF
@@ -52,3 +53,35 @@ def triangle_retention(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, days:
         "cohort_size",
         (F.col("retained_users") / F.col("cohort_size")).cast("double").alias("retention_rate"),
     )
+
+
+def cohort_ltv_curve(fact: DataFrame) -> DataFrame:
+    """Cumulative miles earned per member of each cohort month, by days since cohort date.
+
+    For each cohort month (the month of members' cohort dates) and each day
+    offset on which any of its members was active: ``earned_miles`` on that
+    offset (``miles_earned`` amounts, nulls skipped, 0 when none),
+    ``cumulative_miles`` up to it, the cohort's size and
+    ``miles_per_member = cumulative_miles / cohort_size``.  Offsets where no
+    member was active add nothing, so the curve is exact at every listed
+    offset.  One scan: member-days, then small windows over the per-offset
+    rows.
+    """
+    md = member_days(fact, earnings=True)
+    counts = md.groupBy(
+        month_start("cohort_date").alias("cohort_month"), "days_since_cohort"
+    ).agg(
+        F.coalesce(F.sum("earned_miles"), F.lit(0.0)).cast("double").alias("earned_miles"),
+        F.count_if(F.col("days_since_cohort") == 0).alias("_z"),
+    )
+    counts = size_from_day_zero(counts, ["cohort_month"], "_z")
+    running = Window.partitionBy("cohort_month").orderBy("days_since_cohort").rowsBetween(Window.unboundedPreceding, 0)
+    out = counts.withColumn("cumulative_miles", F.sum("earned_miles").over(running))
+    return out.select(
+        "cohort_month",
+        "days_since_cohort",
+        "earned_miles",
+        "cumulative_miles",
+        "cohort_size",
+        (F.col("cumulative_miles") / F.col("cohort_size")).alias("miles_per_member"),
+    )

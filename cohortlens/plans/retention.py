@@ -76,3 +76,8 @@ def triangle_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly reach and miles per category for earns and redeems before 2025-06-01."""
     return engagement.category_engagement(event_fact(spark, tables_dir))
+
+
+def cohort_ltv_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative miles earned per member of each cohort month by days since cohort date."""
+    return value.cohort_ltv_curve(event_fact(spark, tables_dir))

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlens.operators import activity, retention, sketches
 from cohortlens.operators.staging import stage_events

@@ -164,3 +164,9 @@ def test_first_touch_tie_break(fact):
     got = {r[0]: tuple(r[1:]) for r in retention.first_touch(fact).collect()}
     assert got["u_0001"] == (D(2025, 3, 1), "SG", "iOS", "search")
     assert got["u_0002"] == (D(2025, 3, 1), "MY", "Android", None)
+
+
+def test_cohort_ltv_curve(fact):
+    got = rows_of(value.cohort_ltv_curve(fact), "cohort_month", "days_since_cohort", "earned_miles", "cumulative_miles", "cohort_size")
+    march = [(0, 600.0, 600.0), (1, 400.0, 1000.0), (2, 0.0, 1000.0), (7, 5000.0, 6000.0), (31, 0.0, 6000.0), (92, 100.0, 6100.0)]
+    assert got == [(D(2025, 3, 1), n, e, c, 3) for n, e, c in march] + [(D(2025, 6, 1), 0, 1200.0, 1200.0, 1)]
