@@ -1,6 +1,7 @@
 """Readers for the raw tables, the CSV batch-line parser and table storage."""
 
-from cohortlens.sources.lines import HEADER, parse_event_lines
+from cohortlens.sources.files import read_batch_file_lines, read_events_csv
+from cohortlens.sources.lines import HEADER, check_event_lines, parse_event_lines
 from cohortlens.sources.storage import publish, read_table, replace_partitions, shared_dir
 from cohortlens.sources.tables import (
     EVENT_COLUMNS,
@@ -20,7 +21,10 @@ __all__ = [
     "LOAD_LOG_SCHEMA",
     "RAW_EVENT_SCHEMA",
     "load_table",
+    "check_event_lines",
     "parse_event_lines",
+    "read_batch_file_lines",
+    "read_events_csv",
     "publish",
     "read_event_lines",
     "read_load_log",

@@ -154,3 +154,30 @@ def test_dedupe_copies_sum_to_rows(spark, small_dir):
     d = load_jobs.dedupe_events(spark, small_dir)
     assert d.agg(F.sum("copies")).first()[0] == read_miles_events(spark, small_dir).count()
     assert d.select(*EVENT_COLUMNS).distinct().count() == d.count()
+
+
+def test_csv_files_read_like_lines(spark, tmp_path):
+    from cohortlens.sources.files import read_batch_file_lines, read_events_csv
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "events_a.csv").write_text("\n".join(LINES) + "\n", encoding="utf-8", newline="")
+    (folder / "events_b.csv").write_text(HEADER + "\r\n" + LINES[1] + "\n", encoding="utf-8", newline="")
+    lines = read_batch_file_lines(spark, str(folder))
+    assert lines.where("file_name = 'events_a.csv'").count() == len(LINES)
+    assert lines.where("file_name = 'events_b.csv'").count() == 2
+    events, checked = read_events_csv(spark, str(folder))
+    from_files = rows_of(events.where("file_name = 'events_a.csv'").drop("file_name"))
+    direct = spark.createDataFrame([("x", i + 1, t) for i, t in enumerate(LINES)], "file_name string, line_no long, line string")
+    good, _ = parse_event_lines(direct)
+    assert from_files == rows_of(good.drop("file_name"))
+    assert checked.where("reason IS NOT NULL").count() == 8
+
+
+def test_views_answer_sql(spark, small_dir):
+    from cohortlens.plans.views import register_views
+
+    assert "fct_events" in register_views(spark, small_dir)
+    n = spark.sql("SELECT COUNT(*) FROM fct_events WHERE event_flag = 'primary_action'").first()[0]
+    assert n == read_miles_events(spark, small_dir).where("event_type IN ('miles_earned','miles_redeemed')").count()
+    assert spark.sql("SELECT COUNT(*) FROM calendar").first()[0] == 4000
