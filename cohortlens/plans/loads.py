@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import loading, loads
 from cohortlens.sources.lines import check_event_lines
-from cohortlens.sources.storage import new_run_dir, publish, read_table
+from cohortlens.sources.storage import new_run_dir, publish, read_table, replace_partitions
 from cohortlens.sources.tables import (
     EVENT_COLUMNS,
     RAW_EVENT_SCHEMA,
@@ -68,10 +68,12 @@ def load_batch_files(
 
     Every line is checked once and the result stored at ``staged_path/checked``;
     good rows (with file name and line number, so a load can be audited line
-    by line) go to ``staged_path/good`` and are appended to the raw table at
-    ``raw_path`` with the raw schema.  Bad lines go to ``quarantine_path`` with
-    a reason.  The report lists good and bad line counts per file with its new
-    batch id.
+    by line) go to ``staged_path/good`` and are added to the raw table at
+    ``raw_path`` with the raw schema, one ``load_batch=<id>`` partition per
+    file.  Partitions are replaced, not appended to, so running the load again
+    (after a lost executor failed the job, say) rewrites the same batches and
+    never doubles them.  Bad lines go to ``quarantine_path`` with a reason.
+    The report lists good and bad line counts per file with its new batch id.
     """
     publish(check_event_lines(lines), f"{staged_path}/checked")
     checked = read_table(spark, f"{staged_path}/checked")
@@ -79,7 +81,7 @@ def load_batch_files(
     publish(good, f"{staged_path}/good")
     publish(bad, quarantine_path)
     staged = read_table(spark, f"{staged_path}/good")
-    staged.select(*RAW_EVENT_SCHEMA.fieldNames()).write.mode("append").parquet(raw_path)
+    replace_partitions(staged.select(*RAW_EVENT_SCHEMA.fieldNames()), raw_path, "load_batch")
     return report
 
 

@@ -83,7 +83,7 @@ def test_blank_and_header_lines_are_skipped(parsed):
         assert n not in good and n not in bad
 
 
-def test_ingest_appends_to_raw_and_reports(spark, small_dir, tmp_path):
+def test_ingest_loads_each_batch_once_and_reports(spark, small_dir, tmp_path):
     lines = read_event_lines(spark, small_dir)
     report = load_jobs.load_batch_files(
         spark, lines, str(tmp_path / "raw"), str(tmp_path / "q"), str(tmp_path / "staged"), 100, utc(2026, 7, 1)
@@ -91,6 +91,10 @@ def test_ingest_appends_to_raw_and_reports(spark, small_dir, tmp_path):
     raw = spark.read.parquet(str(tmp_path / "raw"))
     totals = report.agg(F.sum("good_lines"), F.sum("bad_lines")).first()
     assert raw.count() == totals[0]
+    load_jobs.load_batch_files(
+        spark, lines, str(tmp_path / "raw"), str(tmp_path / "q"), str(tmp_path / "staged2"), 100, utc(2026, 7, 1)
+    )
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == totals[0]
     assert spark.read.parquet(str(tmp_path / "q")).count() == totals[1]
     assert raw.where("load_batch <= 100").count() == 0
     assert report.select("load_batch").distinct().count() == lines.select("file_name").distinct().count()
