@@ -74,13 +74,7 @@ def churn_and_ratio(counts: DataFrame, grain: str, dense: bool = False) -> DataF
     """Finish per-period status counts (from :func:`status_counts`) with churn and quick ratio."""
     period, active = GROWTH_COLUMNS[grain]
     if dense:
-        bounds = counts.agg(F.min(period).alias("lo"), F.max(period).alias("hi"))
-        spine = bounds.where(F.col("lo").isNotNull()).select(
-            F.explode(F.sequence("lo", "hi", F.expr(_STEP[grain]))).alias(period)
-        )
-        counts = spine.join(counts, period, "left").na.fill(
-            0, ["new_users", "retained_users", "resurrected_users", "active"]
-        )
+        counts = _fill_gaps(counts, period, grain)
     prev_active = F.lag("active").over(Window.orderBy(period))
     churned = prev_active - F.col("retained_users")
     ratio = F.when(
@@ -97,6 +91,29 @@ def churn_and_ratio(counts: DataFrame, grain: str, dense: bool = False) -> DataF
     )
 
 
+def _fill_gaps(counts: DataFrame, period: str, grain: str) -> DataFrame:
+    """Add zero rows for every period between consecutive active ones.
+
+    Each active period emits itself plus the empty periods up to the next
+    active one (a ``lead`` over the per-period counts, one row per period), so
+    the fill reads the counts once instead of joining them to a spine.
+    """
+    cols = ["new_users", "retained_users", "resurrected_users", "active"]
+    nxt = F.lead(period).over(Window.orderBy(period))
+    step = F.expr(_STEP[grain])
+    first_gap = F.col(period) + step
+    last_gap = F.col("_next") - step
+    gaps = F.when(F.col("_next").isNotNull() & (first_gap <= last_gap), F.sequence(first_gap, last_gap, step)).otherwise(
+        F.array().cast("array<date>")
+    )
+    zero = F.lit(0).cast("long")
+    rows = F.concat(
+        F.array(F.struct(F.col(period).alias(period), *[F.col(c).cast("long").alias(c) for c in cols])),
+        F.transform(gaps, lambda d: F.struct(d.alias(period), *[zero.alias(c) for c in cols])),
+    )
+    return counts.withColumn("_next", nxt).select(F.explode(rows).alias("r")).select("r.*")
+
+
 def calendar_growth(
     fact: DataFrame, spark: SparkSession, start: dt.date = DEFAULT_START, end: dt.date | None = None
 ) -> DataFrame:
