@@ -26,10 +26,13 @@ def user_profile(fact: DataFrame) -> DataFrame:
     """Per member: cohort date and the smallest non-null source, platform and country.
 
     These are representative values, not first-touch ones; they may come from
-    different rows.
+    different rows.  Rows are first reduced by a hash aggregation to distinct
+    value combinations per member, so the string minimum (a sort aggregation
+    in Spark) runs on those few combinations, not on raw rows.
     """
-    return fact.groupBy("user_id").agg(
-        utc_date(F.min("event_time")).alias("cohort_date"),
+    combos = fact.groupBy("user_id", "utm_source", "platform", "country").agg(F.min("event_time").alias("t"))
+    return combos.groupBy("user_id").agg(
+        utc_date(F.min("t")).alias("cohort_date"),
         F.min("utm_source").alias("utm_source"),
         F.min("platform").alias("platform"),
         F.min("country").alias("country"),

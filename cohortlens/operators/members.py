@@ -42,16 +42,26 @@ def member_days(fact: DataFrame, touch: bool = False, earnings: bool = False) ->
     ``earned_miles`` and ``earn_rows`` (``miles_earned`` rows; the sum is null
     when all their amounts are null).
     """
+    rows = valid_activity(fact)
     aggs = [F.max(is_primary("event_type")).alias("has_primary")]
     if touch:
-        aggs += [F.min(_earliest(src)).alias(f"_{src}") for src, _ in TOUCH_COLUMNS]
+        # Hash-reduce to distinct attribute combinations per member-day first, so
+        # the struct minimum (a sort aggregation) never runs on raw rows.
+        touch_cols = [src for src, _ in TOUCH_COLUMNS]
+        rows = rows.groupBy("user_id", "event_date", *touch_cols).agg(
+            F.min("event_time").alias("event_time"), F.max(is_primary("event_type")).alias("has_primary")
+        )
+        aggs = [F.max("has_primary").alias("has_primary")]
+        aggs += [F.min(_earliest(src)).alias(f"_{src}") for src in touch_cols]
     if earnings:
+        if touch:
+            raise ValueError("member_days takes touch or earnings, not both")
         earned = F.col("event_type") == "miles_earned"
         aggs += [
             F.sum(F.when(earned, F.col("miles_amount"))).alias("earned_miles"),
             F.count_if(earned).alias("earn_rows"),
         ]
-    days = valid_activity(fact).groupBy("user_id", "event_date").agg(*aggs)
+    days = rows.groupBy("user_id", "event_date").agg(*aggs)
     cohort = F.min("event_date").over(by_member())
     cols = [F.col("*"), cohort.alias("cohort_date")]
     if touch:

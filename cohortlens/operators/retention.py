@@ -38,10 +38,13 @@ def first_touch(fact: DataFrame) -> DataFrame:
 
     Among rows sharing the earliest ``event_time``, each attribute is its
     smallest non-null value (null when all are null), so the three values may
-    come from different rows.  One aggregation per member; the ordering struct
-    picks the value without a join back to the events.
+    come from different rows.  Rows are first reduced with a hash aggregation
+    to each member's distinct attribute combinations and their earliest time;
+    the string minimum (a sort aggregation in Spark) then runs only on those
+    few combinations per member, never on raw rows.
     """
-    return valid_activity(fact).groupBy("user_id").agg(
+    combos = valid_activity(fact).groupBy("user_id", *SEGMENTS).agg(F.min("event_time").alias("event_time"))
+    return combos.groupBy("user_id").agg(
         utc_date(F.min("event_time")).alias("cohort_date"),
         *[_earliest(src).alias(dst) for src, dst in TOUCH_COLUMNS],
     )
