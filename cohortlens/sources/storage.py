@@ -8,7 +8,6 @@ tables this library manages.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,11 +38,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, empty folder for one run of job ``name`` under :func:`shared_dir`."""
-    path = os.path.join(shared_dir(spark), "cohortlens", name, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder path for one run of job ``name`` under :func:`shared_dir`.
+
+    Nothing is created here: Spark's writers and streaming checkpoints create
+    the folders they write, on whatever file system the path names.
+    """
+    return f"{shared_dir(spark)}/cohortlens/{name}/{uuid.uuid4().hex}"
 
 
 def publish(df: DataFrame, path: str, partition_by: str | list[str] | None = None, sort_within: list[str] | None = None) -> None:
