@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import month_start
 from cohortlens.functions.events import PRIMARY_EVENT_TYPES
 from cohortlens.operators.members import member_days
-from cohortlens.operators.staging import valid_activity
 
 # log2 of the HLL bucket count: 2^14 buckets, about 0.8% relative standard error.
 HLL_LG_K = 14
 
 
 def daily_user_sketches(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """One HLL sketch of the distinct members per event date: ``event_date, sketch``."""
-    return valid_activity(fact).groupBy("event_date").agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+    """One HLL sketch of the distinct members per event date: ``event_date, sketch``.
+
+    Every date with a timed row has a sketch; null members are not added to
+    it, so a date holding only such rows estimates 0.
+    """
+    rows = fact.where(F.col("event_time").isNotNull())
+    return rows.groupBy("event_date").agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
 
 
 def approx_dau(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -45,11 +45,13 @@ def run_dau(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigg
     once, and the following update-mode count changes a day's figures as soon
     as a new member-day for it lands.
     """
-    rows = _valid(read_raw_stream(spark, landing))
+    rows = read_raw_stream(spark, landing).where(F.col("event_time").isNotNull())
     kinds = F.when(is_primary("event_type"), F.array(F.lit("all"), F.lit("core"))).otherwise(F.array(F.lit("all")))
     keys = rows.select(utc_date("event_time").alias("event_date"), "user_id", F.explode(kinds).alias("kind"))
+    member = F.col("user_id").isNotNull()
     counts = keys.dropDuplicates(["event_date", "user_id", "kind"]).groupBy("event_date").agg(
-        F.count_if(F.col("kind") == "all").alias("DAU"), F.count_if(F.col("kind") == "core").alias("core_DAU")
+        F.count_if(member & (F.col("kind") == "all")).alias("DAU"),
+        F.count_if(member & (F.col("kind") == "core")).alias("core_DAU"),
     )
     run_query(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint, trigger)
 

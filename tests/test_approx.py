@@ -23,7 +23,6 @@ def _within(est, exact, rel=0.05):
 def test_approx_dau_within_five_percent(fact):
     exact = {r[0]: r[1] for r in activity.active_users(fact, "day").select("calendar_date", "DAU").collect()}
     est = {r[0]: r[1] for r in sketches.approx_dau(fact).collect()}
-    exact = {k: v for k, v in exact.items() if v > 0}
     assert set(est) == set(exact)
     assert all(_within(est[k], exact[k]) for k in exact)
 
@@ -31,7 +30,6 @@ def test_approx_dau_within_five_percent(fact):
 def test_approx_mau_merges_daily_sketches(fact):
     exact = {r[0]: r[1] for r in activity.active_users(fact, "month").select("month_start", "MAU").collect()}
     est = {r[0]: r[1] for r in sketches.approx_mau(fact).collect()}
-    exact = {k: v for k, v in exact.items() if v > 0}
     assert set(est) == set(exact)
     assert all(_within(est[k], exact[k]) for k in exact)
 
@@ -45,6 +43,19 @@ def test_approx_retention_within_five_percent(fact):
         assert _within(er, r) and _within(ec, c) and _within(erate, rate)
 
 
+def test_dates_with_only_memberless_rows_estimate_zero(spark):
+    from cohortlens.operators.staging import stage_events
+    from tests.helpers import raw_frame, utc
+
+    # Invented rows: one day has a member, the next only a row without a member.
+    fact = stage_events(raw_frame(spark, [
+        (utc(2025, 3, 1), "u1", "like", None, None, "iOS", None, "SG"),
+        (utc(2025, 3, 2), None, "like", None, None, "iOS", None, "SG"),
+    ]))
+    got = {r[0].day: r[1] for r in sketches.approx_dau(fact).collect()}
+    assert got == {1: 1.0, 2: 0.0}
+
+
 def test_quantiles_rank_within_one_percent(fact):
     got = sketches.miles_amount_quantiles(fact).collect()
     rows = fact.where("event_type IN ('miles_earned','miles_redeemed') AND miles_amount IS NOT NULL")

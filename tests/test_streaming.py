@@ -36,7 +36,7 @@ def _arrive_in_two_waves(spark, raw, tmp, run, read):
 
 def test_streaming_dau_matches_batch(spark, raw, tmp_path):
     got = _arrive_in_two_waves(spark, raw, str(tmp_path), metrics.run_dau, metrics.read_dau)
-    want = activity.active_users(stage_events(raw), "day").where("DAU > 0")
+    want = activity.active_users(stage_events(raw), "day")
     assert rows_of(got) == rows_of(want)
 
 
