@@ -65,6 +65,62 @@ def test_type_filter_pushed_to_scan(spark, small_dir):
     assert "EqualTo(user_id,u_00000042)" in plan
 
 
-def test_member_days_reduced_before_shuffle(spark, small_dir):
-    plan = plan_text(metrics.growth_daily(spark, small_dir))
-    assert "HashAggregate" in plan and "partial" in plan.lower() or "Partial" in plan
+PER_MEMBER_JOBS = [
+    metrics.dau,
+    metrics.growth_daily,
+    metrics.growth_calendar,
+    metrics.rolling_active_users,
+    retention.first_touch,
+    retention.retention_country,
+    retention.retention_segment_cube,
+    retention.triangle_retention,
+    retention.first_week_earnings,
+    retention.category_engagement,
+    explore.user_profile,
+    explore.inactivity_gaps,
+    explore.last_active_asof,
+    quality.check_unique,
+]
+
+
+def _raw_rows_reach_member_shuffle(plan) -> bool:
+    """True when an exchange keyed by user_id takes rows straight from the scan side.
+
+    Walks the physical plan: below each hash exchange on ``user_id`` the first
+    non-trivial node must be an aggregate (a map-side partial reduction) or
+    another exchange, not a scan, filter or project chain over the scan.
+    """
+    def walk(node, under_member_exchange):
+        name = node.nodeName()
+        if under_member_exchange:
+            if "Aggregate" in name or "Exchange" in name or "Window" in name or "Generate" in name:
+                under_member_exchange = False
+            elif "Scan" in name:
+                return True
+        if name == "ShuffleExchange" or name.startswith("Exchange"):
+            part = node.outputPartitioning().toString()
+            if part.startswith("hashpartitioning(user_id"):
+                under_member_exchange = True
+        children = node.children()
+        return any(walk(children.apply(i), under_member_exchange) for i in range(children.size()))
+
+    return walk(plan, False)
+
+
+@pytest.mark.parametrize("job", PER_MEMBER_JOBS, ids=lambda j: j.__name__)
+def test_member_shuffles_see_reduced_rows(spark, small_dir, job):
+    df = job(spark, small_dir)
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    assert not _raw_rows_reach_member_shuffle(plan)
+
+
+def test_detector_flags_raw_rows_shuffled_by_member(spark, small_dir):
+    from cohortlens.sources.tables import read_miles_events
+
+    df = read_miles_events(spark, small_dir).repartition("user_id").groupBy("user_id").count()
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    assert _raw_rows_reach_member_shuffle(plan)
