@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_start
@@ -43,3 +43,33 @@ def category_engagement(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> Da
         F.try_divide(F.col("total_miles"), F.col("users")).alias("avg_miles_per_user"),
         F.try_divide(F.col("total_miles"), F.col("events")).alias("avg_miles_per_event"),
     )
+
+
+def redemption_latency(fact: DataFrame) -> DataFrame:
+    """How soon members redeem after earning, per month of earning.
+
+    For each member-day with a ``miles_earned`` row, the next day on or after
+    it with a ``miles_redeemed`` row of the same member (0 days when both fall
+    on the same day).  Per month of the earn day: ``earn_days``,
+    ``redeemed_days`` (earn days followed by any redeem),
+    ``redeemed_within_7`` and ``redeemed_within_30`` (latency of at most 7 or
+    30 days) and ``avg_days_to_redeem`` over the redeemed ones.  The look-ahead
+    is a window per member over member-days, so its size per member is bounded
+    by their active days.
+    """
+    rows = fact.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    days = rows.groupBy("user_id", "event_date").agg(
+        F.max(F.col("event_type") == "miles_earned").alias("earned"),
+        F.max(F.col("event_type") == "miles_redeemed").alias("redeemed"),
+    )
+    ahead = Window.partitionBy("user_id").orderBy("event_date").rowsBetween(0, Window.unboundedFollowing)
+    next_redeem = F.min(F.when(F.col("redeemed"), F.col("event_date"))).over(ahead)
+    earns = days.withColumn("latency", F.datediff(next_redeem, F.col("event_date")).cast("long")).where("earned")
+    lat = F.col("latency")
+    return earns.groupBy(month_start("event_date").alias("earn_month")).agg(
+        F.count(F.lit(1)).alias("earn_days"),
+        F.count(lat).alias("redeemed_days"),
+        F.count_if(lat <= 7).alias("redeemed_within_7"),
+        F.count_if(lat <= 30).alias("redeemed_within_30"),
+        F.avg(lat.cast("double")).alias("avg_days_to_redeem"),
+    )

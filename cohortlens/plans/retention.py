@@ -81,3 +81,8 @@ def category_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_ltv_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative miles earned per member of each cohort month by days since cohort date."""
     return value.cohort_ltv_curve(event_fact(spark, tables_dir))
+
+
+def redemption_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from earning to the next redeem, summarised per month of earning."""
+    return engagement.redemption_latency(event_fact(spark, tables_dir))

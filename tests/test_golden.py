@@ -170,3 +170,15 @@ def test_cohort_ltv_curve(fact):
     got = rows_of(value.cohort_ltv_curve(fact), "cohort_month", "days_since_cohort", "earned_miles", "cumulative_miles", "cohort_size")
     march = [(0, 600.0, 600.0), (1, 400.0, 1000.0), (2, 0.0, 1000.0), (7, 5000.0, 6000.0), (31, 0.0, 6000.0), (92, 100.0, 6100.0)]
     assert got == [(D(2025, 3, 1), n, e, c, 3) for n, e, c in march] + [(D(2025, 6, 1), 0, 1200.0, 1200.0, 1)]
+
+
+def test_redemption_latency(fact):
+    from cohortlens.operators import engagement as eng
+
+    got = rows_of(eng.redemption_latency(fact))
+    # u_0001 earns 03-01, 03-02, 03-08 and redeems 03-03; u_0002 earns 03-02 and redeems 04-01;
+    # u_0001 earns 06-01 and u_0004 earns 06-02 without a later redeem.
+    assert got == [
+        (D(2025, 3, 1), 4, 3, 2, 3, (2 + 1 + 30) / 3),
+        (D(2025, 6, 1), 2, 0, 0, 0, None),
+    ]
