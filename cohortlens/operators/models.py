@@ -2,7 +2,7 @@
 
 Features are built with DataFrame aggregations over member-days and trained
 with Spark ML, so both feature building and training are distributed; no
-member's history is collected to the driver.
+member's history is collected to the Spark driver.
 """
 
 from __future__ import annotations

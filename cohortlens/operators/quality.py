@@ -2,7 +2,7 @@
 
 Each check returns its violations as a DataFrame (empty means pass) so it runs
 on executors like any query; only the small report of failure counts is meant
-to reach the driver.
+to reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""Edge cases of the column rules: bands, calendar weeks, event classes, UTC dates."""
+"""Edge cases of the column rules: bands, calendar weeks, event classes, UTC dates.
+
+All rows here are made up for the tests.
+"""
 
 import datetime as dt
 
