@@ -11,6 +11,7 @@ Sub-packages:
 * ``operators``  - the metrics, checks, load audits and models themselves
 * ``plans``      - runnable jobs of ``(spark, tables_dir)`` that read the stored tables
 * ``streaming``  - Structured Streaming versions of ingestion and the live metrics
+* ``tuning``     - session settings sized to the input (partitions, skew, state store)
 """
 
 __version__ = "0.1.0"
