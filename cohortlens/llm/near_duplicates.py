@@ -78,15 +78,15 @@ def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.uint32)
-        for batch in text_chunks(batches, max_bytes=1 << 23):
+        for batch in text_chunks(batches):
             at, times = np.unique(shingle_sets(batch.column("text"), width)[0] % np.uint64(COUNTERS), return_counts=True)
             counts[at.astype(np.int64)] += times.astype(np.uint32)
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, dtype=np.uint32).astype(np.float64))
+    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, dtype=np.uint32))
     if parts.getNumPartitions() == 0:
         return np.zeros(COUNTERS, dtype=np.uint8)
-    return np.minimum(8 * np.log2(1 + parts.treeReduce(np.add, 3)), 255).astype(np.uint8)
+    return np.minimum(8 * np.log2(1 + parts.treeReduce(np.add, 3).astype(np.float32)), 255).astype(np.uint8)
 
 
 def signatures(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -98,7 +98,7 @@ def signatures(docs: DataFrame, levels: np.ndarray, width: int, percent: int) ->
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, max_bytes=1 << 22):
+        for batch in text_chunks(batches):
             grams, of = shingle_sets(batch.column("text"), width)
             n = np.bincount(of, minlength=batch.num_rows)
             order = np.lexsort((grams, shared.value[(grams % np.uint64(COUNTERS)).astype(np.int64)], of))
