@@ -40,37 +40,37 @@ class VantageTree:
         half = len(rows) // 2
         return vantage, far[order[half - 1]], far[order[half]], self._build(rows[order[:half]]), self._build(rows[order[half:]])
 
-    def search(self, queries: np.ndarray, k: int, factor: float, score) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the ``k`` best points for each query.
+    def search(self, queries: np.ndarray, k: int, factor: float, cost, distance) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and costs of the ``k`` cheapest points for each query, ties to the smaller row.
 
-        ``score(queries, rows)`` gives (distance, order) arrays.  A half of a node is left
+        ``cost(which, rows)`` gives the costs of points for some of the queries, and
+        ``distance(which, costs)`` turns costs into distances.  A half of a node is left
         out where ``factor`` times the least distance that the triangle inequality allows
         there exceeds the k-th best distance so far; with factor 1 the search is exact.
         """
         self.best = np.full((len(queries), k), np.inf)
         self.found = np.full((len(queries), k), -1, dtype=np.int64)
-        self._visit(self.root, queries, np.arange(len(queries)), k, factor, score)
+        self.cost, self.distance = cost, distance
+        self._visit(self.root, queries, np.arange(len(queries)), k, factor)
         return self.found, self.best
 
-    def _visit(self, node, queries: np.ndarray, which: np.ndarray, k: int, factor: float, score) -> None:
+    def _visit(self, node, queries: np.ndarray, which: np.ndarray, k: int, factor: float) -> None:
         if not len(which):
             return
         if isinstance(node, np.ndarray):
-            distance = score(which, node)
-            distance = np.concatenate([self.best[which], distance], axis=1)
+            cost = np.concatenate([self.best[which], self.cost(which, node)], axis=1)
             rows = np.concatenate([self.found[which], np.broadcast_to(node, (len(which), len(node)))], axis=1)
-            # rows are in order of id, so equal distances go to the smaller one
-            order = np.lexsort((rows, distance), axis=1)[:, :k]
-            self.best[which], self.found[which] = np.take_along_axis(distance, order, 1), np.take_along_axis(rows, order, 1)
+            order = np.lexsort((rows, cost), axis=1)[:, :k]
+            self.best[which], self.found[which] = np.take_along_axis(cost, order, 1), np.take_along_axis(rows, order, 1)
             return
         vantage, inner, outer, inside, outside = node
         to = np.linalg.norm(queries[which] - self.points[vantage], axis=1)
         near = to <= (inner + outer) / 2
         for nearer, first, second in ((near, inside, outside), (~near, outside, inside)):
             group, away = which[nearer], to[nearer]
-            self._visit(first, queries, group, k, factor, score)
+            self._visit(first, queries, group, k, factor)
             gap = outer - away if second is outside else away - inner
-            self._visit(second, queries, group[factor * gap <= self.best[group, -1] + _ROUNDING], k, factor, score)
+            self._visit(second, queries, group[factor * gap <= self.distance(group, self.best[group, -1]) + _ROUNDING], k, factor)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -109,17 +109,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, factor: float = 1
             lift = np.sqrt(np.maximum(most**2 - np.einsum("ij,ij->i", x, x), 0))
             squares = np.einsum("ij,ij->i", q, q) + most**2
 
-            def distance(which: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            def cost(which: np.ndarray, rows: np.ndarray) -> np.ndarray:
                 # einsum adds in the same order for every pair, so equal vectors tie exactly
-                far = squares[which, None] - 2 * np.einsum("ij,kj->ik", q[which], x[rows])
-                far[query_ids[which, None] == ids[rows]] = np.inf
-                return np.sqrt(np.maximum(far, 0))
+                less = -np.einsum("ij,kj->ik", q[which], x[rows])
+                less[query_ids[which, None] == ids[rows]] = np.inf
+                return less
+
+            def distance(which: np.ndarray, costs: np.ndarray) -> np.ndarray:
+                return np.sqrt(np.maximum(squares[which] + 2 * costs, 0))
 
             tree = VantageTree(np.column_stack([x, lift]))
-            found, best = tree.search(np.column_stack([q, np.zeros(len(q))]), min(k, len(ids)), factor, distance)
+            found, best = tree.search(np.column_stack([q, np.zeros(len(q))]), min(k, len(ids)), factor, cost, distance)
             of, at = np.nonzero(np.isfinite(best))
             rows = found[of, at]
-            out = {"query_id": query_ids[of], "vec_id": ids[rows], "score": np.einsum("ij,ij->i", q[of], x[rows])}
+            out = {"query_id": query_ids[of], "vec_id": ids[rows], "score": -best[of, at]}
         return pd.DataFrame(out).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
     keys = ["width", "shard", "block"]

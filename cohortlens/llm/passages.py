@@ -2,7 +2,7 @@
 
 A unit is a line or a sentence, read without regard to case and spacing.  Single
 units repeat by chance ("Thank you."), so what is hashed is a unit together with the
-following ones until they hold ``min_words`` words.  The document with the smallest
+following or preceding ones until they hold ``min_words`` words.  The document with the smallest
 doc_id keeps a repeated passage, at its first place; every later occurrence is
 removed, and the places removed are reported as offsets in the original text.
 """
@@ -25,7 +25,7 @@ _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", dtype=np.uint8))
 def passages(texts: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Passages of each text: digest, row, first word and end word, and the byte start of every word.
 
-    A passage starts at each unit that is followed by enough words of its text.
+    Passages are the shortest runs of units with enough words that start or end at each unit.
     """
     start, end = texts.words()
     rows = texts.row_of(start)
@@ -38,11 +38,13 @@ def passages(texts: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray, np.n
     closes[-1] = True
     unit_end = np.flatnonzero(closes) + 1
     unit_start = np.concatenate([[0], unit_end[:-1]])
+    # from each unit on, and up to each unit, so that a passage is covered to both its ends
     last = np.searchsorted(unit_end, unit_start + min_words)
-    fits = last < len(unit_end)
-    unit_start, stop = unit_start[fits], unit_end[last[fits]]
-    fits = rows[unit_start] == rows[stop - 1]
-    unit_start, stop = unit_start[fits], stop[fits]
+    first = np.searchsorted(unit_start, unit_end - min_words, side="right") - 1
+    on, upto = last < len(unit_end), first >= 0
+    spans = np.concatenate([np.stack([unit_start[on], unit_end[last[on]]], 1), np.stack([unit_start[first[upto]], unit_end[upto]], 1)])
+    spans = spans[rows[spans[:, 0]] == rows[spans[:, 1] - 1]]
+    unit_start, stop = np.divmod(np.unique(spans[:, 0] << 32 | spans[:, 1]), 1 << 32)
     return range_hashes(texts.hashes(start, end), unit_start, stop), rows[unit_start], unit_start, stop, start
 
 
