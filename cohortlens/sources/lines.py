@@ -31,10 +31,10 @@ HEADER = ",".join(EVENT_COLUMNS)
 _BOM = "\ufeff"
 # One CSV field after its separating comma: a quoted field with doubled quotes
 # inside, or unquoted text.  Matched over "," + line, every field has a comma
-# in front, so no match is empty.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
-_TIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)( UTC|Z|[+-]\d{2}:\d{2})?$"
-_AMOUNT = r"^-?\d+(?:\.\d+)?$"
+# in front, so no match is empty.  Possessive repeats keep long fields off the stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
+_TIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)( UTC|Z|[+-]\d{2}:\d{2})?\z"
+_AMOUNT = r"^-?\d+(?:\.\d+)?\z"
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
 
@@ -60,7 +60,7 @@ def check_event_lines(lines: DataFrame) -> DataFrame:
     Each line is split by one regular-expression pass; the split is valid when
     it has exactly eight fields that join back to the whole line.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), "\r\\z", "")
     staged = lines.select(*LINE_COLUMNS, text.alias("_text")).where(
         (F.trim(F.col("_text")) != "") & (F.regexp_replace(F.col("_text"), "^" + _BOM, "") != HEADER)
     )
