@@ -24,15 +24,17 @@ def run_ingest(
     out_dir: str,
     first_batch: int = 0,
     trigger: dict | None = None,
-    max_files_per_trigger: int = 1,
+    max_files: int | None = None,
 ) -> None:
     """Ingest arriving line files into ``out_dir/raw`` and ``out_dir/quarantine``.
 
     Micro-batch ``N`` gets load batch id ``first_batch + N + 1`` and the time
     of processing as ``loaded_at``.  Parsed rows keep their file name and line
-    number next to the raw columns.
+    number next to the raw columns.  A micro-batch takes all files that have landed, or
+    ``max_files`` of them.
     """
-    lines = spark.readStream.schema(EVENT_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+    stream = spark.readStream.schema(EVENT_LINES_SCHEMA)
+    lines = (stream.option("maxFilesPerTrigger", max_files) if max_files else stream).parquet(landing)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         checked = check_event_lines(batch).persist()

@@ -21,13 +21,13 @@ from cohortlens.streaming import member_state
 from cohortlens.streaming.sinks import batch_writer, read_batches, read_latest, run_query
 
 
-def read_raw_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the raw event files arriving in ``landing``, oldest file first."""
-    return (
-        spark.readStream.schema(RAW_EVENT_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+def read_raw_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """Stream the raw event files arriving in ``landing``, oldest file first.
+
+    A micro-batch takes all files that have landed, or ``max_files`` of them.
+    """
+    stream = spark.readStream.schema(RAW_EVENT_SCHEMA)
+    return (stream.option("maxFilesPerTrigger", max_files) if max_files else stream).parquet(landing)
 
 
 def _valid(rows: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def _valid(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- DAU
 
 
-def run_dau(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None) -> None:
+def run_dau(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None, max_files: int | None = None) -> None:
     """Maintain daily active and core members per event date, late rows included.
 
     Each row becomes an ``all`` key and, for a primary action, a ``core`` key;
@@ -45,7 +45,7 @@ def run_dau(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigg
     once, and the following update-mode count changes a day's figures as soon
     as a new member-day for it lands.
     """
-    rows = read_raw_stream(spark, landing).where(F.col("event_time").isNotNull())
+    rows = read_raw_stream(spark, landing, max_files).where(F.col("event_time").isNotNull())
     kinds = F.when(is_primary("event_type"), F.array(F.lit("all"), F.lit("core"))).otherwise(F.array(F.lit("all")))
     keys = rows.select(utc_date("event_time").alias("event_date"), "user_id", F.explode(kinds).alias("kind"))
     member = F.col("user_id").isNotNull()
@@ -65,13 +65,13 @@ def read_dau(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- new members
 
 
-def run_new_members(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None) -> None:
+def run_new_members(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None, max_files: int | None = None) -> None:
     """Maintain each member's earliest event time as streaming state.
 
-    The update-mode minimum per member emits a member again only when a late
-    row moves their first event earlier.
+    The update-mode minimum emits every member that a micro-batch has rows of;
+    readers take the earliest time per member.
     """
-    rows = _valid(read_raw_stream(spark, landing))
+    rows = _valid(read_raw_stream(spark, landing, max_files))
     first = rows.groupBy("user_id").agg(F.min("event_time").alias("first_event_time"))
     run_query(first.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint, trigger)
 
@@ -85,9 +85,9 @@ def read_new_members(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- category miles
 
 
-def run_category_miles(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None) -> None:
+def run_category_miles(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None, max_files: int | None = None) -> None:
     """Maintain hourly event counts and miles per action and category."""
-    rows = read_raw_stream(spark, landing).where(
+    rows = read_raw_stream(spark, landing, max_files).where(
         F.col("event_type").isin(*PRIMARY_EVENT_TYPES) & F.col("event_time").isNotNull()
     )
     agg = rows.groupBy(utc_hour("event_time").alias("event_hour"), "event_type", "transaction_category").agg(
@@ -107,9 +107,9 @@ def read_category_miles(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- quality counts
 
 
-def run_quality_counts(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None) -> None:
+def run_quality_counts(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None, max_files: int | None = None) -> None:
     """Maintain per-load-batch counts of rows failing the declared column tests."""
-    rows = read_raw_stream(spark, landing)
+    rows = read_raw_stream(spark, landing, max_files)
     agg = rows.groupBy("load_batch").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("user_id").isNull()).alias("null_user_id"),
@@ -136,15 +136,16 @@ _STATUS_OUT = "calendar_date date, user_status string, delta long"
 _STATUS_STATE = "days array<int>"
 
 
-def run_growth_daily(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None) -> None:
+def run_growth_daily(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None, max_files: int | None = None) -> None:
     """Maintain daily growth accounting with each member's active days as state.
 
-    Primary-action rows are reduced to ``(user_id, day)``; a pandas state
+    Primary-action rows are reduced to one per ``(user_id, day)``, so an account's
+    many rows never reach a single task; a pandas state
     function per member merges new days and emits status deltas, which the
     sink appends per micro-batch.
     """
-    rows = _valid(read_raw_stream(spark, landing)).where(is_primary("event_type"))
-    days = rows.select("user_id", F.unix_date(utc_date("event_time")).alias("day"))
+    rows = _valid(read_raw_stream(spark, landing, max_files)).where(is_primary("event_type"))
+    days = rows.select("user_id", F.unix_date(utc_date("event_time")).alias("day")).dropDuplicates(["user_id", "day"])
     deltas = days.groupBy("user_id").applyInPandasWithState(
         member_state.merge_member_days, _STATUS_OUT, _STATUS_STATE, "append", GroupStateTimeout.NoTimeout
     )
