@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import period_start
-from cohortlens.functions.events import is_primary
+from cohortlens.functions.events import PRIMARY_EVENT_TYPES, is_primary
 from cohortlens.operators.staging import DEFAULT_START, calendar_end, date_spine, user_days
 
 # Output column names per grain: (period, all members, core members).
@@ -36,7 +36,7 @@ def user_periods(fact: DataFrame, grain: str, primary_only: bool = False, keep_n
     if not keep_null_users:
         rows = rows.where(F.col("user_id").isNotNull())
     if primary_only:
-        rows = rows.where(is_primary("event_type"))
+        rows = rows.where(F.col("event_type").isin(*PRIMARY_EVENT_TYPES))
     return rows.groupBy("user_id", period_start("event_date", grain).alias("period")).agg(
         F.max(is_primary("event_type")).alias("has_primary")
     )

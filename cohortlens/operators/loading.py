@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from cohortlens.sources.lines import bad_lines, good_lines
 from cohortlens.sources.tables import EVENT_COLUMNS
 
-RAW_COLUMNS = EVENT_COLUMNS + ("load_batch", "loaded_at")
-
 
 def file_batches(files: DataFrame, first_batch: DataFrame | int) -> DataFrame:
     """Give each distinct ``file_name`` a new load batch id, in file-name order.
@@ -68,38 +66,3 @@ def stamp_batches(
         F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"),
     )
     return good, bad, report
-
-
-def resume_loads(
-    raw: DataFrame, checked: DataFrame, waiting: DataFrame, load_log: DataFrame, restart_at: dt.datetime
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The raw table and load log after finishing every waiting file.
-
-    ``waiting`` lists the files to load (:func:`waiting_files`) and ``checked``
-    holds their checked lines.  Rows of ``done`` attempts are kept as they are
-    (repeats included); rows of ``failed`` or ``running`` attempts are dropped;
-    each waiting file's good lines are added under a new batch id with
-    ``loaded_at = restart_at``, and the log gets one ``done`` attempt per file
-    with its row count.  Rows whose batch is missing from the log are kept,
-    since no attempt says they were stopped.  Running it again on its own
-    output adds nothing.
-
-    Returns ``(raw_after, log_after, good, bad)``.
-    """
-    stopped = load_log.where(F.col("status").isin("failed", "running")).select("load_batch")
-    kept = raw.join(stopped, "load_batch", "left_anti").select(*RAW_COLUMNS)
-    base = load_log.select("load_batch").unionByName(raw.select("load_batch")).agg(
-        F.coalesce(F.max("load_batch"), F.lit(0)).alias("base")
-    )
-    good, bad, report = stamp_batches(checked, waiting, base, restart_at)
-    raw_after = kept.unionByName(good.select(*RAW_COLUMNS))
-    new_log = report.select(
-        "load_batch",
-        "file_name",
-        F.lit(restart_at).cast("timestamp").alias("started_at"),
-        F.lit(restart_at).cast("timestamp").alias("finished_at"),
-        F.lit("done").alias("status"),
-        F.col("good_lines").alias("rows_loaded"),
-    )
-    log_after = load_log.select(*new_log.columns).unionByName(new_log)
-    return raw_after, log_after, good, bad

@@ -18,7 +18,7 @@ from cohortlens.sources.tables import EVENT_COLUMNS
 def duplicate_events(raw: DataFrame) -> DataFrame:
     """Events found on two or more rows, with the copy count and distinct load batches."""
     grouped = raw.groupBy(*EVENT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"), F.count_distinct("load_batch").alias("load_batches")
+        F.count(F.lit(1)).alias("copies"), F.size(F.collect_set("load_batch")).cast("long").alias("load_batches")
     )
     return grouped.where(F.col("copies") >= 2)
 

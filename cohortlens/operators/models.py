@@ -215,12 +215,15 @@ def behavior_feature_names() -> list[str]:
     )
 
 
-def fit_segments(features: DataFrame, k: int = 5, seed: int = 3, max_iter: int = 100, tol: float = 1e-6):
+def fit_segments(features: DataFrame, k: int = 5, seed: int = 3, max_iter: int = 500, tol: float = 1e-6):
     """Standardise features and run k-means (k-means|| start) until centres stop moving."""
     assembler = VectorAssembler(inputCols=behavior_feature_names(), outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="segment")
-    return Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
+    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"segments still moved after {max_iter} passes")
+    return model
 
 
 def assign_segments(model, features: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import loading, loads
-from cohortlens.sources.lines import check_event_lines
+from cohortlens.sources.lines import check_event_lines, good_lines
 from cohortlens.sources.storage import new_run_dir, publish, read_table, replace_partitions
 from cohortlens.sources.tables import (
     EVENT_COLUMNS,
+    LOAD_LOG_SCHEMA,
     RAW_EVENT_SCHEMA,
     read_event_lines,
     read_load_log,
@@ -55,87 +56,88 @@ def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def load_batch_files(
-    spark: SparkSession,
-    lines: DataFrame,
-    raw_path: str,
-    quarantine_path: str,
-    staged_path: str,
-    first_batch: DataFrame | int,
-    loaded_at: dt.datetime,
-) -> DataFrame:
-    """Parse batch-file lines and load them; return the per-file report.
-
-    Every line is checked once and the result stored at ``staged_path/checked``;
-    good rows (with file name and line number, so a load can be audited line
-    by line) go to ``staged_path/good`` and are added to the raw table at
-    ``raw_path`` with the raw schema, one ``load_batch=<id>`` partition per
-    file.  Partitions are replaced, not appended to, so running the load again
-    (after a lost executor failed the job, say) rewrites the same batches and
-    never doubles them.  Bad lines go to ``quarantine_path`` with a reason.
-    The report lists good and bad line counts per file with its new batch id.
+def create_event_table(raw: DataFrame, load_log: DataFrame, path: str) -> None:
+    """Store a raw event table and its load log as a managed table at ``path``.
+
+    ``path/rows`` has one ``load_batch=<id>`` folder per load attempt, so a load adds
+    folders and never touches the rows of others.  Use it once to convert a raw table
+    whose files lie in one folder.
     """
-    publish(check_event_lines(lines), f"{staged_path}/checked")
-    checked = read_table(spark, f"{staged_path}/checked")
-    good, bad, report = loading.stamp_batches(checked, lines.select("file_name").distinct(), first_batch, loaded_at)
-    publish(good, f"{staged_path}/good")
-    publish(bad, quarantine_path)
-    staged = read_table(spark, f"{staged_path}/good")
-    replace_partitions(staged.select(*RAW_EVENT_SCHEMA.fieldNames()), raw_path, "load_batch")
-    return report
+    publish(raw, f"{path}/rows", partition_by="load_batch")
+    publish(load_log.select(*LOAD_LOG_SCHEMA.fieldNames()), f"{path}/log")
 
 
-def ingest_event_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every waiting CSV batch file's lines; return the good rows as parsed.
+def _rows(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.schema(RAW_EVENT_SCHEMA).parquet(f"{path}/rows")
+    if any("/load_batch=" not in file for file in rows.inputFiles()):
+        raise ValueError(f"{path}/rows has files outside load_batch folders; convert it with create_event_table")
+    return rows.select(*RAW_EVENT_SCHEMA.fieldNames())
+
+
+def load_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """The load log: each attempt of the managed table at ``path`` with its latest status.
+
+    The log is only appended to, once when an attempt starts and once when it is done.
+    """
+    names = LOAD_LOG_SCHEMA.fieldNames()
+    entries = spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{path}/log")
+    latest = F.max_by(F.struct(*names), F.col("status") == "done").alias("latest")
+    return entries.groupBy("load_batch").agg(latest).select("latest.*").select(*names)
+
 
-    The raw table, quarantine and staged rows are written under a fresh run
-    folder; new batch ids continue after the highest id in the load log.
+def finished_events(spark: SparkSession, path: str) -> DataFrame:
+    """Raw rows of the managed table at ``path`` without those that stopped attempts left."""
+    stopped = load_attempts(spark, path).where("status != 'done'").select("load_batch")
+    return _rows(spark, path).join(stopped, "load_batch", "left_anti").select(*RAW_EVENT_SCHEMA.fieldNames())
+
+
+def load_waiting_files(spark: SparkSession, lines: DataFrame, path: str, started_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Add every file of ``lines`` that has no finished load to the managed table at ``path``.
+
+    Each file becomes a load attempt with an id above all that the log or the rows hold.
+    The attempts are logged as ``running``, their good rows and quarantined lines are
+    written, and they are then logged as ``done``.  After a stop at any point, calling
+    this again loads the files of unfinished attempts anew, and
+    :func:`finished_events` leaves out what those had written.  Returns the per-file report and
+    the checked lines, both stored.
     """
-    run = new_run_dir(spark, "ingest_event_batches")
-    lines = read_event_lines(spark, tables_dir)
-    base = read_load_log(spark, tables_dir).agg(F.coalesce(F.max("load_batch"), F.lit(0)).alias("base"))
-    report = load_batch_files(
-        spark, lines, f"{run}/raw", f"{run}/quarantine", f"{run}/staged", base, dt.datetime.now(dt.timezone.utc)
-    )
-    publish(report.coalesce(1), f"{run}/report")
-    return read_table(spark, f"{run}/staged/good").select(*PARSED_COLUMNS)
-
-
-def restart_loads(
-    spark: SparkSession,
-    raw: DataFrame,
-    lines: DataFrame,
-    load_log: DataFrame,
-    out_dir: str,
-    restart_at: dt.datetime,
-) -> DataFrame:
-    """Finish every waiting file and store the new raw table and load log under ``out_dir``.
-
-    The waiting files' lines are checked once into ``out_dir/checked``; then
-    ``raw`` (kept rows plus each waiting file loaded in full), ``quarantine``
-    and, last, ``load_log`` with one ``done`` attempt per file are written.
-    Inputs are never modified, so a stop at any point leaves them intact and a
-    restart with the same ``restart_at`` writes the same tables.  Returns the
-    new raw table.
+    run = new_run_dir(spark, "load")
+    attempts = load_attempts(spark, path)
+    waiting = loading.waiting_files(lines, attempts)
+    known = attempts.select("load_batch").union(_rows(spark, path).select("load_batch"))
+    highest = known.agg(F.coalesce(F.max("load_batch"), F.lit(0)).alias("base")).first()["base"]
+    publish(waiting, f"{run}/waiting")
+    waiting = read_table(spark, f"{run}/waiting")
+    publish(check_event_lines(lines.join(waiting, "file_name", "left_semi")), f"{run}/checked")
+    checked = read_table(spark, f"{run}/checked")
+    good, bad, report = loading.stamp_batches(checked, waiting, highest, started_at)
+    publish(report, f"{run}/report")
+    report = read_table(spark, f"{run}/report")
+
+    def log(status: str, finished_at: dt.datetime | None, rows: Column) -> None:
+        entry = {
+            "load_batch": F.col("load_batch"),
+            "file_name": F.col("file_name"),
+            "started_at": F.lit(started_at).cast("timestamp"),
+            "finished_at": F.lit(finished_at).cast("timestamp"),
+            "status": F.lit(status),
+            "rows_loaded": rows.cast("long"),
+        }
+        report.select(*(entry[name].alias(name) for name in LOAD_LOG_SCHEMA.fieldNames())).write.mode("append").parquet(f"{path}/log")
+
+    log("running", None, F.lit(None))
+    replace_partitions(good.select(*RAW_EVENT_SCHEMA.fieldNames()), f"{path}/rows", "load_batch")
+    replace_partitions(bad.join(report.select("file_name", "load_batch"), "file_name"), f"{path}/quarantine", "load_batch")
+    log("done", dt.datetime.now(dt.timezone.utc), F.col("good_lines"))
+    return report, checked
+
+
+def ingest_event_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the waiting CSV batch files into a new managed table; return the good rows as parsed.
+
+    The table starts with the given load log, so batch ids continue after it.
     """
-    waiting = loading.waiting_files(lines, load_log)
-    publish(check_event_lines(lines.join(waiting, "file_name", "left_semi")), f"{out_dir}/checked")
-    checked = read_table(spark, f"{out_dir}/checked")
-    raw_after, log_after, _good, bad = loading.resume_loads(raw, checked, waiting, load_log, restart_at)
-    publish(raw_after, f"{out_dir}/raw")
-    publish(bad, f"{out_dir}/quarantine")
-    publish(log_after.coalesce(1), f"{out_dir}/load_log")
-    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(f"{out_dir}/raw")
-
-
-def resume_interrupted_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw event table after a restart that finishes every waiting batch file."""
-    run = new_run_dir(spark, "resume_interrupted_loads")
-    return restart_loads(
-        spark,
-        read_miles_events(spark, tables_dir),
-        read_event_lines(spark, tables_dir),
-        read_load_log(spark, tables_dir),
-        run,
-        dt.datetime.now(dt.timezone.utc),
-    )
+    path = new_run_dir(spark, "ingest_event_batches") + "/events"
+    create_event_table(read_miles_events(spark, tables_dir).limit(0), read_load_log(spark, tables_dir), path)
+    _, checked = load_waiting_files(spark, read_event_lines(spark, tables_dir), path, dt.datetime.now(dt.timezone.utc))
+    return good_lines(checked).select(*PARSED_COLUMNS)

@@ -18,8 +18,8 @@ from cohortlens.sources.tables import read_miles_events
 
 log = logging.getLogger(__name__)
 
-# Largest touched-date list the refresh broadcasts (about a century of days).
-MAX_BROADCAST_DATES = 40_000
+# Most date ranges that the refresh asks the raw scan for.
+MAX_RANGES = 32
 
 FACT_SCHEMA = T.StructType(
     [
@@ -41,9 +41,10 @@ def publish_event_fact(raw: DataFrame, path: str) -> None:
     """Store the event fact at ``path`` partitioned by ``event_date``, replacing the previous version.
 
     Rows are ordered by member and time inside each file, which keeps per-member
-    reads compact without a global sort.
+    reads compact without a global sort.  The order starts with the partition column,
+    because Spark sorts again by it when the given order doesn't.
     """
-    publish(stage_events(raw), path, partition_by="event_date", sort_within=["user_id", "event_time"])
+    publish(stage_events(raw), path, partition_by="event_date", sort_within=["event_date", "user_id", "event_time"])
 
 
 def read_event_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +91,7 @@ def build_marts(spark: SparkSession, raw: DataFrame, out_dir: str) -> list[tuple
 
     The fact is stored first and every metric reads the stored fact, so the raw
     log is scanned once.  A table whose input failed is skipped; other tables
-    still build.  Returns ``(table_name, row_count)`` for each table written.
+    still build, and the run then ends with a :class:`BuildError` that names those missing.  Returns ``(table_name, row_count)`` for each table written.
     """
     written: list[tuple[str, int]] = []
     failed: set[str] = set()
@@ -117,6 +118,8 @@ def build_marts(spark: SparkSession, raw: DataFrame, out_dir: str) -> list[tuple
         except Exception:
             log.exception("%s failed", name)
             failed.add(name)
+    if failed:
+        raise BuildError(f"not built: {', '.join(sorted(failed))}; built: {', '.join(name for name, _ in written)}")
     return written
 
 
@@ -128,6 +131,18 @@ def build_all_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(written, schema)
 
 
+def date_ranges(dates: list[dt.date], most: int = MAX_RANGES) -> list[tuple[dt.date, dt.date]]:
+    """First and last dates of at most ``most`` ranges that cover ``dates``, split at the longest gaps."""
+    dates = sorted(dates)
+    gaps = sorted(range(1, len(dates)), key=lambda i: dates[i - 1] - dates[i])[: most - 1]
+    cuts = [0, *sorted(i for i in gaps if dates[i] - dates[i - 1] > dt.timedelta(days=1)), len(dates)]
+    return [(dates[a], dates[b - 1]) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+class BuildError(RuntimeError):
+    """Some tables of a build failed; the others are stored."""
+
+
 def refresh_event_fact(
     spark: SparkSession, raw: DataFrame, fact_path: str, since: dt.datetime, state_path: str
 ) -> dt.datetime:
@@ -136,10 +151,9 @@ def refresh_event_fact(
     Only ``event_date`` partitions that new rows touch are rebuilt, each from
     all raw rows of that date (so late rows for old dates land, and a rerun with
     the same ``since`` writes the same partitions); all other partitions stay as
-    they are.  The raw scan is narrowed by a pushed-down ``event_time`` range
-    over the touched dates.  The touched-date table holds at most one row per
-    calendar date, however many rows arrived; it is broadcast when its counted
-    size is within ``MAX_BROADCAST_DATES`` and joined normally beyond that.  Each run
+    they are.  The raw scan is narrowed by pushed-down ``event_time`` ranges
+    that cover the touched dates and leave out the longest gaps between them, so a
+    few badly dated rows don't widen it to every year.  Each run
     appends its ``since`` and the ``loaded_at`` reached to the run log at
     ``state_path``; :func:`last_refresh` reads where the next run starts.
     Returns the ``loaded_at`` reached.
@@ -147,24 +161,19 @@ def refresh_event_fact(
     since_lit = F.lit(since).cast("timestamp")
     new_rows = raw.where(F.col("loaded_at") > since_lit)
     touched = new_rows.select(utc_date("event_time").alias("event_date")).distinct()
-    bounds = touched.agg(
-        F.min("event_date").alias("lo"),
-        F.max("event_date").alias("hi"),
-        F.count_if(F.col("event_date").isNull()).alias("nulls"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
+    # at most one row per calendar date, however many rows arrived
+    dates = [r["event_date"] for r in touched.collect()]
     reached = new_rows.agg(F.max("loaded_at").alias("m")).first()["m"]
-    if bounds["n"]:
+    if dates:
         scope = F.lit(False)
-        if bounds["lo"] is not None:
-            lo = dt.datetime.combine(bounds["lo"], dt.time(), dt.timezone.utc)
-            hi = dt.datetime.combine(bounds["hi"] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-            scope = (F.col("event_time") >= F.lit(lo)) & (F.col("event_time") < F.lit(hi))
-        if bounds["nulls"]:
+        for first, last in date_ranges([d for d in dates if d is not None]):
+            lo = dt.datetime.combine(first, dt.time(), dt.timezone.utc)
+            hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+            scope = scope | ((F.col("event_time") >= F.lit(lo)) & (F.col("event_time") < F.lit(hi)))
+        if None in dates:
             scope = scope | F.col("event_time").isNull()
         fact = stage_events(raw.where(scope))
-        dates = F.broadcast(touched) if bounds["n"] <= MAX_BROADCAST_DATES else touched
-        rebuilt = fact.join(dates, fact["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
+        rebuilt = fact.join(touched, fact["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
         replace_partitions(rebuilt, fact_path, "event_date")
     reached = reached or since
     runs = spark.createDataFrame([(since, reached)], "since timestamp, loaded_at_reached timestamp")

@@ -51,10 +51,10 @@ def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_churn(spark, event_fact(spark, tables_dir), CHURN_AS_OF, new_run_dir(spark, "churn_prediction"))
 
 
-def predict_first_90_days(spark: SparkSession, fact: DataFrame, model_dir: str, horizon: int = 90) -> DataFrame:
+def predict_first_90_days(spark: SparkSession, fact: DataFrame, last_day: dt.date, model_dir: str, horizon: int = 90) -> DataFrame:
     """Predict each member's miles earned in their first ``horizon`` days from their first week.
 
-    Members whose ``horizon`` days ended before the last load train the model;
+    Members whose ``horizon`` days ended by ``last_day``, the day of the last load, train the model;
     a random fifth of them is held out to measure accuracy.  Every member gets
     a prediction.  The model and its held-out R2 (log scale) are stored under
     ``model_dir``.
@@ -62,13 +62,12 @@ def predict_first_90_days(spark: SparkSession, fact: DataFrame, model_dir: str,
     raw_known = fact.where(F.col("event_time").isNotNull())
     days = models.member_day_activity(raw_known)
     feats = models.value_features(days, horizon=horizon).cache()
-    last_day = feats.agg(F.max("cohort_date")).first()[0]
     complete = feats.where(F.datediff(F.lit(last_day), F.col("cohort_date")) >= horizon)
     train, held = complete.randomSplit([0.8, 0.2], seed=5)
     model = models.train_value_model(train)
     model.write().overwrite().save(f"{model_dir}/model")
     r2 = models.value_r2(models.value_predictions(model, held))
-    spark.createDataFrame([(last_day, horizon, r2)], "last_cohort_date date, horizon_days int, holdout_r2 double").coalesce(
+    spark.createDataFrame([(last_day, horizon, r2)], "last_day date, horizon_days int, holdout_r2 double").coalesce(
         1
     ).write.mode("overwrite").parquet(f"{model_dir}/info")
     out = models.value_predictions(model, feats).select(
@@ -85,7 +84,8 @@ def predict_first_90_days(spark: SparkSession, fact: DataFrame, model_dir: str,
 
 def first_week_value_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted first-90-day miles earned for every member."""
-    return predict_first_90_days(spark, event_fact(spark, tables_dir), new_run_dir(spark, "first_week_value_model"))
+    last_day = read_miles_events(spark, tables_dir).agg(F.max(utc_date("loaded_at"))).first()[0]
+    return predict_first_90_days(spark, event_fact(spark, tables_dir), last_day, new_run_dir(spark, "first_week_value_model"))
 
 
 def segment_members(spark: SparkSession, fact: DataFrame, as_of: dt.date, model_dir: str, k: int = 5) -> DataFrame:

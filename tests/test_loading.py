@@ -1,11 +1,13 @@
 """Batch-file parsing, loading, restarts, incremental refresh and published marts."""
 
+import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import loading
 from cohortlens.operators.staging import stage_events
 from cohortlens.plans import loads as load_jobs
 from cohortlens.plans import marts, quality
@@ -83,39 +85,91 @@ def test_blank_and_header_lines_are_skipped(parsed):
         assert n not in good and n not in bad
 
 
-def test_ingest_loads_each_batch_once_and_reports(spark, small_dir, tmp_path):
-    lines = read_event_lines(spark, small_dir)
-    report = load_jobs.load_batch_files(
-        spark, lines, str(tmp_path / "raw"), str(tmp_path / "q"), str(tmp_path / "staged"), 100, utc(2026, 7, 1)
-    )
-    raw = spark.read.parquet(str(tmp_path / "raw"))
-    totals = report.agg(F.sum("good_lines"), F.sum("bad_lines")).first()
-    assert raw.count() == totals[0]
-    load_jobs.load_batch_files(
-        spark, lines, str(tmp_path / "raw"), str(tmp_path / "q"), str(tmp_path / "staged2"), 100, utc(2026, 7, 1)
-    )
-    assert spark.read.parquet(str(tmp_path / "raw")).count() == totals[0]
-    assert spark.read.parquet(str(tmp_path / "q")).count() == totals[1]
-    assert raw.where("load_batch <= 100").count() == 0
-    assert report.select("load_batch").distinct().count() == lines.select("file_name").distinct().count()
-
-
-def test_resume_loads_once_and_is_idempotent(spark, small_dir, tmp_path):
+@pytest.mark.parametrize(
+    "line, reason",
+    [
+        ('2026-06-01 10:31:01 UTC,u_1,like,,,iOS,"' + 'x""y' * 50_000 + '",SG', None),
+        ("2026-06-01 10:31:01 UTC,u_1,like,,,iOS,,SG\r\r", None),
+        ("2026-06-01 10:31:01 UTC,u_1,like,,300\u2028,iOS,,SG", "bad_miles_amount"),
+    ],
+    ids=["long quoted field", "two carriage returns", "line break after an amount"],
+)
+def test_unusual_lines(spark, line, reason):
+    lines = spark.createDataFrame([("f.csv", 1, line)], "file_name string, line_no long, line string")
+    good, bad = parse_event_lines(lines)
+    assert [r.reason for r in bad.collect()] == ([reason] if reason else [])
+    for row in good.collect():
+        assert row.country == ("SG\r" if line.endswith("\r\r") else "SG")
+        assert row.utm_source is None or len(row.utm_source) == 150_000
+
+
+def test_loads_of_two_days_and_a_restart_keep_every_row_once(spark, small_dir, tmp_path, monkeypatch):
     raw, lines, log = read_miles_events(spark, small_dir), read_event_lines(spark, small_dir), read_load_log(spark, small_dir)
-    at = utc(2026, 7, 2)
-    first = load_jobs.restart_loads(spark, raw, lines, log, str(tmp_path / "a"), at)
+    path = str(tmp_path / "events")
+    load_jobs.create_event_table(raw, log, path)
     done = log.where("status = 'done'").select("load_batch")
-    good, _ = parse_event_lines(lines.join(loading.waiting_files(lines, log), "file_name", "left_semi"))
-    assert first.count() == raw.join(done, "load_batch", "left_semi").count() + good.count()
-    stopped = log.where("status != 'done'").select("load_batch")
-    assert first.join(stopped, "load_batch", "left_semi").count() == 0
-    new_log = spark.read.parquet(str(tmp_path / "a" / "load_log"))
-    again = load_jobs.restart_loads(spark, first, lines, new_log, str(tmp_path / "b"), utc(2026, 7, 3))
-    assert rows_of(again) == rows_of(first)
-    added = new_log.where(F.col("started_at") == F.lit(at))
-    assert added.count() == lines.select("file_name").distinct().count()
-    per_file = first.where(F.col("loaded_at") == F.lit(at)).groupBy("load_batch").count()
-    assert rows_of(per_file) == rows_of(added.select("load_batch", "rows_loaded"))
+    kept = raw.join(done, "load_batch", "left_semi").count()
+    old = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rows/load_batch=*/*.parquet")}
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    first = lines.where(F.col("file_name").isin(names[::2]))
+    good = lambda part: parse_event_lines(part)[0].count()
+
+    load_jobs.load_waiting_files(spark, first, path, utc(2026, 7, 1))
+    assert load_jobs.finished_events(spark, path).count() == kept + good(first)
+
+    # the second day stops after its rows are written and before the log is closed
+    with monkeypatch.context() as patch:
+        write = load_jobs.replace_partitions
+
+        def stop(df, to, by):
+            if to.endswith("quarantine"):
+                raise KeyboardInterrupt
+            write(df, to, by)
+
+        patch.setattr(load_jobs, "replace_partitions", stop)
+        with pytest.raises(KeyboardInterrupt):
+            load_jobs.load_waiting_files(spark, lines, path, utc(2026, 7, 2))
+    assert load_jobs.finished_events(spark, path).count() == kept + good(first)
+
+    for day in (3, 4):
+        load_jobs.load_waiting_files(spark, lines, path, utc(2026, 7, day))
+        assert load_jobs.finished_events(spark, path).count() == kept + good(lines)
+    assert all(os.path.getmtime(f) == t for f, t in old.items())
+    attempts = load_jobs.load_attempts(spark, path)
+    assert attempts.where("status = 'done'").join(lines.select("file_name").distinct(), "file_name").count() == len(names)
+    assert attempts.count() == attempts.select("load_batch").distinct().count()
+
+
+def test_loading_refuses_a_raw_table_without_batch_folders(spark, small_dir, tmp_path):
+    path = str(tmp_path)
+    read_miles_events(spark, small_dir).write.parquet(f"{path}/rows")
+    read_load_log(spark, small_dir).write.parquet(f"{path}/log")
+    with pytest.raises(ValueError, match="create_event_table"):
+        load_jobs.load_waiting_files(spark, read_event_lines(spark, small_dir), path, utc(2026, 7, 1))
+
+
+def test_date_ranges_leave_out_the_longest_gaps():
+    days = [dt.date(1970, 1, 1), dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 9), dt.date(2098, 5, 5)]
+    assert marts.date_ranges(days, 3) == [(days[0], days[0]), (days[1], days[3]), (days[4], days[4])]
+    assert marts.date_ranges(days, 9) == [(days[0], days[0]), (days[1], days[2]), (days[3], days[3]), (days[4], days[4])]
+    assert marts.date_ranges([]) == []
+
+
+def test_fact_files_are_in_member_and_time_order(spark, small_dir, tmp_path):
+    marts.publish_event_fact(read_miles_events(spark, small_dir), str(tmp_path / "fact"))
+    for file in glob.glob(str(tmp_path / "fact" / "*" / "*.parquet"))[:40]:
+        rows = pq.read_table(file, columns=["user_id", "event_time"]).to_pylist()
+        keys = [(r["user_id"] or "", r["event_time"] is not None and r["event_time"].timestamp()) for r in rows]
+        assert keys == sorted(keys)
+
+
+def test_build_marts_names_failed_tables(spark, small_dir, tmp_path, monkeypatch):
+    def fail(*_):
+        raise ValueError("made to fail")
+
+    monkeypatch.setattr(marts, "_mart_steps", lambda _: [("bad", None, fail), ("after_bad", "bad", fail), ("good", None, marts.stage_users)])
+    with pytest.raises(marts.BuildError, match="not built: after_bad, bad; built: build_event_fact, good"):
+        marts.build_marts(spark, read_miles_events(spark, small_dir), str(tmp_path))
 
 
 def test_refresh_rewrites_only_touched_dates(spark, small_dir, tmp_path):

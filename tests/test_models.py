@@ -46,7 +46,7 @@ def test_segments_are_nearest_centres(spark, fact, tmp_path):
 
 
 def test_value_model_beats_mean_on_held_out(spark, fact, tmp_path):
-    out = models.predict_first_90_days(spark, fact, str(tmp_path))
+    out = models.predict_first_90_days(spark, fact, dt.date(2026, 6, 30), str(tmp_path))
     r2 = spark.read.parquet(str(tmp_path / "info")).first()["holdout_r2"]
     assert r2 > 0.3
     assert out.where("predicted_miles_90d IS NULL").count() == 0
