@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from cohortlens.llm.words import text_chunks
 
 #: Encoded words that a task keeps before it starts anew.
-KEPT = 600_000
+KEPT = 300_000
 #: Words with more parts than this are merged through a heap, which doesn't rescan them.
 SHORT = 64
 _NO_RANK = 1 << 40
