@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from cohortlens.llm.words import text_chunks
 
 #: Encoded words that a task keeps before it starts anew.
-KEPT = 300_000
+KEPT = 150_000
 #: Words with more parts than this are merged through a heap, which doesn't rescan them.
 SHORT = 64
 _NO_RANK = 1 << 40
@@ -183,6 +183,15 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+@cache
+def token_texts(path: str) -> tuple[pa.Array, bool]:
+    """Token texts by id, and whether they are joined with spaces; decoding needs no merges in memory."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    by_id = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([by_id.get(i, "") for i in range(max(by_id) + 1)], pa.string()), spec.get("decoder") is None
+
+
 def default_vocabulary() -> str:
     """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -215,9 +224,7 @@ def decode(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     path = vocabulary_path or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(path)
-        plain = words.library.decoder is None
-        tokens = pa.array(words.tokens(), pa.string())
+        tokens, plain = token_texts(path)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
@@ -226,7 +233,7 @@ def decode(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
                     offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
                     text = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens.take(ids.flatten())), " ")
                 else:
-                    text = pa.array(words.library.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+                    text = pa.array(vocabulary(path).library.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, text], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
