@@ -12,19 +12,19 @@ import heapq
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cohortlens.llm.words import text_chunks
 
-#: Encoded words that a task keeps before it starts anew.
+#: Encoded words that a task keeps before it drops those that the texts at hand don't use.
 KEPT = 150_000
 #: Words with more parts than this are merged through a heap, which doesn't rescan them.
 SHORT = 64
@@ -39,6 +39,14 @@ _LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _
 _BYTES = {letter: b for b, letter in _LETTERS.items()}
 
 
+def _plain_pattern(pattern: str) -> str:
+    """A splitting pattern for plain Latin text, with letters and numbers spelled out for the faster ``re``."""
+    for kind in "LN":
+        members = "".join(c for c in map(chr, range(0x250)) if unicodedata.category(c)[0] == kind)
+        pattern = pattern.replace(f"[\\p{{{kind}}}]", f"[{members}]").replace(f"\\p{{{kind}}}", members)
+    return pattern
+
+
 class Merges:
     """Merge ranks of adjacent token pairs."""
 
@@ -124,7 +132,7 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.library = Tokenizer.from_file(path)
-        self.pieces_of = regex.compile(splitter["pattern"]["Regex"]).findall
+        self.pieces_of = re.compile(_plain_pattern(splitter["pattern"]["Regex"])).findall
         self.latin = str.lower if {"type": "Lowercase"} in spec["normalizer"]["normalizers"] else str
         self.known: dict[str | bytes, bytes] = {name.encode(): np.int32(i).tobytes() for name, i in self.special.items()}
 
@@ -137,7 +145,7 @@ class Vocabulary:
         """Add the ids of new pieces."""
         pieces = [piece.encode() for piece in new]
         sizes = np.array([len(p) for p in pieces], dtype=np.int64)
-        for low, high in ((0, 8), (8, 16), (16, 32), (32, SHORT)):
+        for low, high in ((0, 5), (5, 8), (8, 11), (11, 16), (16, 32), (32, SHORT)):
             for chosen in np.array_split(np.flatnonzero((sizes > low) & (sizes <= high)), 1 + len(pieces) * high // 500_000):
                 if not len(chosen):
                     continue
@@ -170,8 +178,8 @@ class Vocabulary:
         pieces = set().union(*split)
         new = pieces - self.known.keys()
         if len(self.known) + len(new) > KEPT:
-            self.known = {name.encode(): np.int32(i).tobytes() for name, i in self.special.items()}
-            new = pieces - self.known.keys()
+            special = {name.encode() for name in self.special}
+            self.known = {piece: ids for piece, ids in self.known.items() if piece in pieces or piece in special}
         self._encode_pieces(list(new))
         known = self.known.__getitem__
         return [b"".join(map(known, parts)) for parts in split]
