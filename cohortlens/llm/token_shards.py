@@ -95,7 +95,8 @@ def write_shards(docs: DataFrame, path: str | None = None, vocabulary_path: str
     def slot_of(place: pd.Series) -> pd.Series:
         return pd.Series(permute(place.to_numpy(), total, key))
 
-    placed = cut.join(before, F.col("part") == F.col("of")).withColumn("slot", slot_of(F.col("before") + F.col("place")))
+    # one small row per input partition, so sequences needn't move to meet it
+    placed = cut.join(F.broadcast(before), F.col("part") == F.col("of")).withColumn("slot", slot_of(F.col("before") + F.col("place")))
     shards = max(1, -(-total // per_shard))
     ranges = placed.select("slot", "first_doc", "n_tokens", "tokens").repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int"))
 
