@@ -72,8 +72,8 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
     """Document counts of shingles in ``COUNTERS`` counters, as eighths of powers of two.
 
-    Every task counts its own documents; the counters are then added up in a tree,
-    so what reaches the driver has a fixed size.
+    Every task counts its own documents and hands on the counters it used, which Spark
+    adds up.  What reaches the driver has a fixed size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,12 +81,16 @@ def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
         for batch in text_chunks(batches):
             at, times = np.unique(shingle_sets(batch.column("text"), width)[0] % np.uint64(COUNTERS), return_counts=True)
             counts[at.astype(np.int64)] += times.astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
-
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, dtype=np.uint32))
-    if parts.getNumPartitions() == 0:
-        return np.zeros(COUNTERS, dtype=np.uint8)
-    return np.minimum(8 * np.log2(1 + parts.treeReduce(np.add, 3).astype(np.float32)), 255).astype(np.uint8)
+        used = np.flatnonzero(counts)
+        for at in range(0, len(used), 1 << 16):
+            some = used[at : at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(counts[some], pa.int64())], ["counter", "n"])
+
+    total = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    found = total.select("counter", F.least(8 * F.log2(F.col("n") + 1), F.lit(255)).cast("short").alias("level")).toArrow()
+    levels = np.zeros(COUNTERS, dtype=np.uint8)
+    levels[found["counter"].to_numpy()] = found["level"].to_numpy()
+    return levels
 
 
 def signatures(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
