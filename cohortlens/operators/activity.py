@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import period_start
@@ -90,25 +90,32 @@ def rolling_active_users(
     end: dt.date | None = None,
     windows: tuple[int, ...] = (1, 7, 28),
 ) -> DataFrame:
-    """Distinct members active over trailing windows ending on each spine date.
+    """Distinct members active over trailing windows ending on each spine date, with stickiness.
+
+    Stickiness is ``active_1d / active_<longest>d``.
+    """
+    out = trailing_counts(user_days(fact), spark, F.lit(start), F.lit(end or calendar_end()), windows)
+    return out.withColumn("stickiness", F.try_divide(F.col("active_1d").cast("double"), F.col(f"active_{max(windows)}d")))
+
+
+def trailing_counts(days: DataFrame, spark: SparkSession, start: Column, end: Column, windows: tuple[int, ...]) -> DataFrame:
+    """``active_<w>d`` for every date from ``start`` to ``end``, from distinct ``(user_id, event_date)`` rows.
 
     A member with consecutive active days ``a < n`` is in a ``w``-day window
     ending on ``d`` for ``d`` in ``[a, min(n - 1, a + w - 1)]``; these ranges
     never overlap for one member, so each range adds +1 at its first date and
     -1 after its last, and a running sum over the (small) spine gives exact
-    distinct counts without exploding member-days.  Stickiness is
-    ``active_1d / active_<longest>d``.
+    distinct counts without exploding member-days.
     """
-    end = end or calendar_end()
-    days = user_days(fact).select("user_id", "event_date")
+    days = days.select("user_id", "event_date")
     nxt = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
     days = days.withColumn("next_date", nxt)
     edges = []
     for w in windows:
         last = F.date_add("event_date", w - 1)
         last = F.when(F.col("next_date").isNull(), last).otherwise(F.least(last, F.date_sub("next_date", 1)))
-        lo = F.greatest(F.col("event_date"), F.lit(start))
-        hi = F.least(last, F.lit(end))
+        lo = F.greatest(F.col("event_date"), start)
+        hi = F.least(last, end)
         step = F.when(lo <= hi, F.lit(1)).otherwise(F.lit(0))
         edges.append(F.struct(F.lit(w).alias("w"), lo.alias("d"), step.alias("v")))
         edges.append(F.struct(F.lit(w).alias("w"), F.date_add(hi, 1).alias("d"), (-step).alias("v")))
@@ -123,9 +130,7 @@ def rolling_active_users(
         F.sum(F.coalesce(F.col(str(w)), F.lit(0))).over(running).cast("long").alias(f"active_{w}d")
         for w in windows
     ]
-    out = joined.select("calendar_date", *cols)
-    longest = f"active_{max(windows)}d"
-    return out.withColumn("stickiness", F.try_divide(F.col("active_1d").cast("double"), F.col(longest)))
+    return joined.select("calendar_date", *cols)
 
 
 def active_user_anomalies(daily: DataFrame, baseline_days: int = 28, threshold: float = 3.0) -> DataFrame:

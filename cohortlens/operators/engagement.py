@@ -73,3 +73,43 @@ def redemption_latency(fact: DataFrame) -> DataFrame:
         F.count_if(lat <= 30).alias("redeemed_within_30"),
         F.avg(lat.cast("double")).alias("avg_days_to_redeem"),
     )
+
+
+def reward_search_conversion(fact: DataFrame) -> DataFrame:
+    """Members searching for rewards, and those who redeem within 7 days, per month and platform.
+
+    A search converts when the same member redeems later than the search and at most 168
+    hours after it.  Both kinds of rows are first reduced to their earliest and latest times
+    per member and 7-day block.  A redemption in a search's own block converts it when it is
+    later; the first one of the next block does when it is near enough; all others are too
+    far away.  So the times per block decide exactly, and no account's raw rows meet in one
+    task.
+    """
+    rows = fact.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    block = F.floor(F.unix_date("event_date") / 7)
+    searches = (
+        rows.where(F.col("event_type") == "reward_search")
+        .groupBy("user_id", block.alias("block"), month_start("event_date").alias("search_month"), "platform")
+        .agg(F.min("event_time").alias("first_search"), F.max("event_time").alias("last_search"))
+    )
+    redeemed = (
+        rows.where(F.col("event_type") == "miles_redeemed")
+        .groupBy("user_id", block.alias("block"))
+        .agg(F.min("event_time").alias("first_redeem"), F.max("event_time").alias("last_redeem"))
+    )
+    none = F.lit(None).cast("timestamp")
+    own = F.struct("block", F.col("last_redeem").alias("same_block"), none.alias("next_block"))
+    before = F.struct((F.col("block") - 1).alias("block"), none.alias("same_block"), F.col("first_redeem").alias("next_block"))
+    reachable = (
+        redeemed.select("user_id", F.explode(F.array(own, before)).alias("r"))
+        .groupBy("user_id", "r.block")
+        .agg(F.max("r.same_block").alias("same_block"), F.min("r.next_block").alias("next_block"))
+    )
+    converts = (F.col("same_block") > F.col("first_search")) | (F.col("next_block") <= F.col("last_search") + F.expr("INTERVAL 168 HOURS"))
+    members = (
+        searches.join(reachable, ["user_id", "block"], "left")
+        .groupBy("user_id", "search_month", "platform")
+        .agg(F.max(F.coalesce(converts, F.lit(False))).alias("converted"))
+    )
+    counts = members.groupBy("search_month", "platform").agg(F.count("*").alias("searchers"), F.count_if("converted").alias("converted"))
+    return counts.withColumn("conversion_rate", F.col("converted") / F.col("searchers"))

@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import periods_between
+from cohortlens.functions.dates import month_start, periods_between
 from cohortlens.operators.activity import user_periods
+from cohortlens.operators.members import member_days
 from cohortlens.operators.staging import DEFAULT_START, calendar_end, date_spine, user_days
 
 # Output column names per grain: (period, active members).
@@ -152,3 +153,19 @@ def calendar_growth(
         F.coalesce(F.col("resurrected_users").cast("long"), zero).alias("resurrected_users"),
         zero.alias("churned_users"),
     )
+
+
+def reactivation_sources(fact: DataFrame) -> DataFrame:
+    """Resurrected members per month by the source and platform of their first event.
+
+    Resurrected as in :func:`user_status` by month.  First-touch values look at events of
+    every type.  Both come from the same member-days, so the log is read once.
+    """
+    touch = ["first_utm_source", "first_platform"]
+    months = (
+        member_days(fact, touch=True).where("has_primary")
+        .groupBy("user_id", month_start("event_date").alias("current_month"), *touch).agg(F.lit(1).alias("_one"))
+    )
+    prev = F.lag("current_month").over(Window.partitionBy("user_id").orderBy("current_month"))
+    gaps = months.withColumn("gap", periods_between(F.col("current_month"), prev, "month"))
+    return gaps.where("gap > 1").groupBy("current_month", *touch).agg(F.count("*").alias("resurrected_users"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_start
-from cohortlens.functions.events import earnings_bucket
+from cohortlens.functions.events import PRIMARY_EVENT_TYPES, earnings_bucket
 from cohortlens.operators.members import member_days, size_from_day_zero, with_first_week_earnings
-from cohortlens.operators.staging import DEFAULT_CUTOFF
+from cohortlens.operators.staging import DEFAULT_CUTOFF, valid_activity
 
 
 def first_week_earnings(fact: DataFrame, days: int = 7) -> DataFrame:
@@ -85,3 +85,25 @@ def cohort_ltv_curve(fact: DataFrame) -> DataFrame:
         "cohort_size",
         (F.col("cumulative_miles") / F.col("cohort_size")).alias("miles_per_member"),
     )
+
+
+def outstanding_miles(fact: DataFrame) -> DataFrame:
+    """Miles of each earning month that members still hold when the oldest are spent first.
+
+    Only earns and redeems with a positive amount count.  A member's redeemed total is
+    taken from their earning months in order until it is used up; redeeming more than was
+    earned leaves nothing.  Rows are reduced to one per member and month before the
+    running sum.
+    """
+    rows = valid_activity(fact).where(F.col("event_type").isin(*PRIMARY_EVENT_TYPES) & (F.col("miles_amount") > 0))
+    amount = lambda kind: F.sum(F.when(F.col("event_type") == kind, F.col("miles_amount")))
+    months = rows.groupBy("user_id", month_start("event_date").alias("earned_month")).agg(
+        amount("miles_earned").alias("earned"), amount("miles_redeemed").alias("redeemed")
+    )
+    member = Window.partitionBy("user_id")
+    upto = F.sum("earned").over(member.orderBy("earned_month").rowsBetween(Window.unboundedPreceding, 0))
+    left = upto - F.coalesce(F.sum("redeemed").over(member), F.lit(0.0))
+    held = months.withColumn("held", F.greatest(F.lit(0.0), F.least("earned", left))).where("earned IS NOT NULL")
+    return held.groupBy("earned_month").agg(
+        F.count("*").alias("members"), F.sum("earned").alias("earned_miles"), F.sum("held").alias("outstanding_miles")
+    )

@@ -6,12 +6,12 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.dates import utc_date
-from cohortlens.operators import activity, engagement, growth, retention, value
+from cohortlens.operators import activity, cleaning, engagement, growth, retention, value
 from cohortlens.operators.staging import FACT_COLUMNS, calendar, stage_events, stage_users
 from cohortlens.sources.storage import new_run_dir, publish, read_table, replace_partitions
 from cohortlens.sources.tables import read_miles_events
@@ -37,14 +37,28 @@ FACT_SCHEMA = T.StructType(
 )
 
 
+def _fact_order() -> list[Column]:
+    """The order inside fact files; it starts with the partition column, or Spark would sort again by that."""
+    return [F.asc("event_date"), F.asc("user_id"), F.desc("event_time")]
+
+
 def publish_event_fact(raw: DataFrame, path: str) -> None:
     """Store the event fact at ``path`` partitioned by ``event_date``, replacing the previous version.
 
-    Rows are ordered by member and time inside each file, which keeps per-member
-    reads compact without a global sort.  The order starts with the partition column,
-    because Spark sorts again by it when the given order doesn't.
+    Rows are ordered by member, newest first, inside each file, which keeps per-member
+    reads compact without a global sort.
+    """
+    publish(stage_events(raw), path, partition_by="event_date", sort_within=_fact_order())
+
+
+def publish_clean_events(raw: DataFrame, path: str) -> None:
+    """Store the clean event fact at ``path/events`` and the unusable rows, with a reason, at ``path/set_aside``.
+
+    Both replace the previous version.
     """
-    publish(stage_events(raw), path, partition_by="event_date", sort_within=["event_date", "user_id", "event_time"])
+    cleaned = cleaning.clean_values(raw)
+    publish(stage_events(cleaning.clean_events(cleaned)), f"{path}/events", partition_by="event_date", sort_within=_fact_order())
+    publish(cleaning.set_aside(cleaned), f"{path}/set_aside")
 
 
 def read_event_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -59,6 +73,13 @@ def build_event_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_event_fact(spark, path)
 
 
+def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean event fact of ``miles_events`` and return the stored table."""
+    path = new_run_dir(spark, "clean_events")
+    publish_clean_events(read_miles_events(spark, tables_dir), path)
+    return read_event_fact(spark, f"{path}/events")
+
+
 def build_user_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the user table of ``miles_events`` and return the stored table."""
     path = new_run_dir(spark, "build_user_dim") + "/dim_users"
@@ -86,19 +107,23 @@ def _mart_steps(spark: SparkSession) -> list[tuple[str, str | None, Callable[[Da
     ]
 
 
-def build_marts(spark: SparkSession, raw: DataFrame, out_dir: str) -> list[tuple[str, int]]:
+def build_marts(
+    spark: SparkSession, raw: DataFrame, out_dir: str, store_fact: Callable[[DataFrame, str], object] = publish_event_fact
+) -> list[tuple[str, int]]:
     """Build the event fact, user table, calendar and metric tables under ``out_dir``.
 
     The fact is stored first and every metric reads the stored fact, so the raw
-    log is scanned once.  A table whose input failed is skipped; other tables
-    still build, and the run then ends with a :class:`BuildError` that names those missing.  Returns ``(table_name, row_count)`` for each table written.
+    log is scanned once.  ``store_fact(raw, path)`` may update a fact that is stored already.
+    A table whose input failed is skipped; other tables still build, and the run then ends
+    with a :class:`BuildError` that names those missing.  Returns ``(table_name, row_count)``
+    for each table written.
     """
     written: list[tuple[str, int]] = []
     failed: set[str] = set()
     fact_path = f"{out_dir}/build_event_fact"
     fact = None
     try:
-        publish_event_fact(raw, fact_path)
+        store_fact(raw, fact_path)
         # One relation over the stored fact: its partition listing is done once
         # and shared by every metric below.
         fact = read_event_fact(spark, fact_path)
@@ -174,7 +199,7 @@ def refresh_event_fact(
             scope = scope | F.col("event_time").isNull()
         fact = stage_events(raw.where(scope))
         rebuilt = fact.join(touched, fact["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
-        replace_partitions(rebuilt, fact_path, "event_date")
+        replace_partitions(rebuilt, fact_path, "event_date", sort_within=_fact_order())
     reached = reached or since
     runs = spark.createDataFrame([(since, reached)], "since timestamp, loaded_at_reached timestamp")
     runs.coalesce(1).write.mode("append").parquet(state_path)

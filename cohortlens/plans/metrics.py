@@ -91,3 +91,8 @@ def approx_retention_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
 def miles_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of miles per earn or redeem event by category."""
     return sketches.miles_amount_quantiles(event_fact(spark, tables_dir))
+
+
+def reactivation_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resurrected members per month by first-touch marketing source and platform."""
+    return growth.reactivation_sources(event_fact(spark, tables_dir))

@@ -86,3 +86,13 @@ def cohort_ltv_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redemption_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from earning to the next redeem, summarised per month of earning."""
     return engagement.redemption_latency(event_fact(spark, tables_dir))
+
+
+def reward_search_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of members searching for rewards who redeem within a week, per month and platform."""
+    return engagement.reward_search_conversion(event_fact(spark, tables_dir))
+
+
+def outstanding_miles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Miles of each earning month that members still hold, oldest spent first."""
+    return value.outstanding_miles(event_fact(spark, tables_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,7 +46,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cohortlens/{name}/{uuid.uuid4().hex}"
 
 
-def publish(df: DataFrame, path: str, partition_by: str | list[str] | None = None, sort_within: list[str] | None = None) -> None:
+def publish(df: DataFrame, path: str, partition_by: str | list[str] | None = None, sort_within: list[str | Column] | None = None) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing any previous version.
 
     ``partition_by`` lays files out by column value so date filters prune whole
@@ -66,16 +66,17 @@ def publish(df: DataFrame, path: str, partition_by: str | list[str] | None = Non
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str], sort_within: list[str | Column] | None = None) -> None:
     """Overwrite only the partitions of the table at ``path`` that ``df`` has rows for.
 
     Uses Spark's dynamic partition overwrite: partitions without rows in ``df``
     are left untouched, so an incremental refresh rewrites only the dates it
-    touches.
+    touches.  ``sort_within`` orders rows inside each file.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    df = df.hint("rebalance", *cols)
     (
-        df.hint("rebalance", *cols)
+        (df.sortWithinPartitions(*sort_within) if sort_within else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)

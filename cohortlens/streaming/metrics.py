@@ -9,12 +9,13 @@ date per member), never raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cohortlens.functions.dates import utc_date, utc_hour
 from cohortlens.functions.events import ACCEPTED_EVENT_TYPES, PRIMARY_EVENT_TYPES, is_primary
+from cohortlens.operators.activity import trailing_counts
 from cohortlens.operators.growth import churn_and_ratio
 from cohortlens.sources.tables import RAW_EVENT_SCHEMA
 from cohortlens.streaming import member_state
@@ -162,3 +163,48 @@ def read_growth_daily(spark: SparkSession, sink: str) -> DataFrame:
         F.sum("delta").alias("active"),
     ).where(F.col("active") > 0)
     return churn_and_ratio(counts, "day")
+
+
+# ---------------------------------------------------------------- member-days: trailing actives and cohort retention
+
+
+def run_member_days(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None, max_files: int | None = None) -> None:
+    """Store each micro-batch as one row per member, day and marketing source with its earliest time.
+
+    Such rows merge by taking minimums, so the job needs no state in memory and a late row
+    of any age counts as soon as its micro-batch is stored.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("user_id", utc_date("event_time").alias("event_date"), "utm_source").agg(F.min("event_time").alias("event_time"))
+        batch_writer(sink)(days, batch_id)
+
+    rows = _valid(read_raw_stream(spark, landing, max_files))
+    run_query(rows.writeStream.foreachBatch(store), checkpoint, trigger)
+
+
+def read_rolling_active_users(spark: SparkSession, sink: str) -> DataFrame:
+    """Members active in the 7 and 28 days up to each date with events, from the member-day sink."""
+    days = read_batches(spark, sink).select("user_id", "event_date").distinct()
+    first, last = read_batches(spark, sink).agg(F.min("event_date"), F.max("event_date")).first()
+    counts = trailing_counts(days, spark, F.lit(first).cast("date"), F.lit(last).cast("date"), (1, 7, 28))
+    return counts.where("active_1d > 0").select(F.col("calendar_date").alias("event_date"), "active_7d", "active_28d")
+
+
+def read_cohort_retention(spark: SparkSession, sink: str) -> DataFrame:
+    """Retention of each day's new members by first-touch marketing source, from the member-day sink.
+
+    A late row that moves a member's first event moves all their activity to the new group.
+    """
+    touch = F.struct("event_time", F.col("utm_source").isNull().alias("none"), "utm_source")
+    days = read_batches(spark, sink).groupBy("user_id", "event_date").agg(F.min(touch).alias("touch"))
+    member = Window.partitionBy("user_id")
+    placed = days.select(
+        "event_date", F.min("event_date").over(member).alias("cohort_date"), F.min("touch").over(member)["utm_source"].alias("first_utm_source")
+    )
+    group = ["cohort_date", "first_utm_source"]
+    offset = F.datediff("event_date", "cohort_date").cast("long").alias("days_since_cohort")
+    counts = placed.groupBy(*group, offset).agg(F.count("*").alias("retained_users"))
+    at_zero = F.when(F.col("days_since_cohort") == 0, F.col("retained_users"))
+    sized = counts.withColumn("cohort_size", F.sum(at_zero).over(Window.partitionBy(*group)))
+    return sized.withColumn("retention_rate", F.col("retained_users") / F.col("cohort_size"))

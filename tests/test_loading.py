@@ -155,11 +155,11 @@ def test_date_ranges_leave_out_the_longest_gaps():
     assert marts.date_ranges([]) == []
 
 
-def test_fact_files_are_in_member_and_time_order(spark, small_dir, tmp_path):
+def test_fact_files_are_by_member_newest_first(spark, small_dir, tmp_path):
     marts.publish_event_fact(read_miles_events(spark, small_dir), str(tmp_path / "fact"))
     for file in glob.glob(str(tmp_path / "fact" / "*" / "*.parquet"))[:40]:
         rows = pq.read_table(file, columns=["user_id", "event_time"]).to_pylist()
-        keys = [(r["user_id"] or "", r["event_time"] is not None and r["event_time"].timestamp()) for r in rows]
+        keys = [(r["user_id"] or "", r["event_time"] is not None and -r["event_time"].timestamp()) for r in rows]
         assert keys == sorted(keys)
 
 
