@@ -26,6 +26,7 @@ components is lost.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -40,6 +41,8 @@ from cohortlens.llm.words import Texts, mix, text_chunks, windows
 
 #: Counters for the shingle order: 4M, one byte each when sent to tasks.
 COUNTERS = 1 << 22
+#: Counters that are handed on together.
+_BLOCK = 1 << 12
 _PARITY_WORDS = 8
 
 
@@ -72,8 +75,9 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
     """Document counts of shingles in ``COUNTERS`` counters, as eighths of powers of two.
 
-    Every task counts its own documents and hands on the counters it used, which Spark
-    adds up.  What reaches the driver has a fixed size.
+    Every task counts its own documents and hands on its counters in compressed blocks.
+    Other tasks add up the blocks of equal number, so that the data moved is a few bits per
+    counter and task.  What reaches the driver has a fixed size.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,16 +85,26 @@ def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
         for batch in text_chunks(batches):
             at, times = np.unique(shingle_sets(batch.column("text"), width)[0] % np.uint64(COUNTERS), return_counts=True)
             counts[at.astype(np.int64)] += times.astype(np.uint32)
-        used = np.flatnonzero(counts)
-        for at in range(0, len(used), 1 << 16):
-            some = used[at : at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(counts[some], pa.int64())], ["counter", "n"])
-
-    total = docs.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    found = total.select("counter", F.least(8 * F.log2(F.col("n") + 1), F.lit(255)).cast("short").alias("level")).toArrow()
-    levels = np.zeros(COUNTERS, dtype=np.uint8)
-    levels[found["counter"].to_numpy()] = found["level"].to_numpy()
-    return levels
+        blocks = counts.reshape(-1, _BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        packed = [zlib.compress(blocks[i].tobytes(), 1) for i in used]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary())], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch.column("block").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(zlib.decompress(packed.as_buffer()), dtype=np.uint32)
+                totals[block] = totals.get(block, 0) + counts.astype(np.int64)
+        levels = [np.minimum(8 * np.log2(n + 1), 255).astype(np.uint8).tobytes() for n in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(levels, pa.binary())], ["block", "levels"])
+
+    counted = docs.select("text").mapInArrow(count, "block int, counts binary")
+    found = counted.repartition("block").mapInArrow(add, "block int, levels binary").toArrow()
+    levels = np.zeros((COUNTERS // _BLOCK, _BLOCK), dtype=np.uint8)
+    for block, values in zip(found["block"].to_pylist(), found["levels"].to_pylist()):
+        levels[block] = np.frombuffer(values, dtype=np.uint8)
+    return levels.reshape(-1)
 
 
 def signatures(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
