@@ -1,65 +1,111 @@
-"""Removal of passages that several documents repeat, by hashing lines and sentences.
-
-A unit is a line or a sentence, read without regard to case and spacing.  Single
-units repeat by chance ("Thank you."), so what is hashed is a unit together with the
-following or preceding ones until they hold ``min_words`` words.  The document with the smallest
-doc_id keeps a repeated passage, at its first place; every later occurrence is
-removed, and the places removed are reported as offsets in the original text.
+"""Removal of passages that several documents repeat, wherever in a sentence they start and end.
+
+A passage is a run of at least ``min_words`` words, read without regard to case and
+spacing.  Two documents share one exactly where they share every window of ``min_words``
+words in it, so windows are compared by their hashes.  To compare few of them, each window
+is first looked up by its anchor, the few words in it with the smallest hash: equal windows
+have equal anchors, and neighbouring windows mostly have the same one.  Only windows whose
+anchor stands in several documents are compared themselves.
+
+The document with the smallest doc_id keeps a repeated passage, at its first place; every
+later occurrence is removed, and the places removed are reported as offsets in the
+original text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.words import Texts, mix, range_hashes, text_chunks
 
-#: Bytes that end a sentence when they end a word.
-_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?", dtype=np.uint8))
+#: Words of an anchor.
+ANCHOR = 8
+
+
+@dataclass
+class Windows:
+    """Every run of ``size`` words within a text: its digest, row and first word; ``words`` has the byte start of every word."""
+
+    size: int
+    digests: np.ndarray
+    rows: np.ndarray
+    first: np.ndarray
+    words: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, size: int) -> Windows:
+        start, end = texts.words()
+        hashes, rows = texts.hashes(start, end), texts.row_of(start)
+        n = max(len(start) - size + 1, 0)
+        first = np.flatnonzero(rows[:n] == rows[len(rows) - n :])
+        return cls(size, range_hashes(hashes, first, first + size), rows[first], first, start, hashes)
+
+    def anchors(self) -> np.ndarray:
+        """The smallest hash of ``ANCHOR`` consecutive words in each window."""
+        if not len(self.first):
+            return self.digests
+        length = min(ANCHOR, self.size)
+        at = np.arange(len(self.hashes) - length + 1)
+        least, width, span = range_hashes(self.hashes, at, at + length), self.size - length + 1, 1
+        while span < width:
+            step = min(span, width - span)
+            least, span = np.minimum(least[:-step], least[step:]), span + step
+        return least[self.first]
+
+    def keys(self, digests: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """Digests told apart by their row."""
+        return mix(digests + (self.rows if rows is None else rows).astype(np.uint64))
 
 
-def passages(texts: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Passages of each text: digest, row, first word and end word, and the byte start of every word.
+def _listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a column of lists, and the row of each."""
+    lengths = np.diff(column.offsets.to_numpy()) * column.is_valid().to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.repeat(np.arange(len(column)), lengths)
 
-    Passages are the shortest runs of units with enough words that start or end at each unit.
+
+def _by_document(found: DataFrame, name: str) -> DataFrame:
+    return found.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("digest").alias(name))
+
+
+def repeated_windows(docs: DataFrame, dealt: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, digest) of every window that a document with a smaller doc_id holds too.
+
+    ``dealt`` has the same documents as text, doc_id and rest.
     """
-    start, end = texts.words()
-    rows = texts.row_of(start)
-    if not len(start):
-        none = np.empty(0, dtype=np.int64)
-        return none.astype(np.uint64), none, none, none, start
-    breaks = np.cumsum(texts.data == 0x0A)
-    closes = _ENDS[texts.data[end - 1]]
-    closes[:-1] |= (breaks[start[1:]] != breaks[start[:-1]]) | (rows[1:] != rows[:-1])
-    closes[-1] = True
-    unit_end = np.flatnonzero(closes) + 1
-    unit_start = np.concatenate([[0], unit_end[:-1]])
-    # from each unit on, and up to each unit, so that a passage is covered to both its ends
-    last = np.searchsorted(unit_end, unit_start + min_words)
-    first = np.searchsorted(unit_start, unit_end - min_words, side="right") - 1
-    on, upto = last < len(unit_end), first >= 0
-    spans = np.concatenate([np.stack([unit_start[on], unit_end[last[on]]], 1), np.stack([unit_start[first[upto]], unit_end[upto]], 1)])
-    spans = spans[rows[spans[:, 0]] == rows[spans[:, 1] - 1]]
-    unit_start, stop = np.divmod(np.unique(spans[:, 0] << 32 | spans[:, 1]), 1 << 32)
-    return range_hashes(texts.hashes(start, end), unit_start, stop), rows[unit_start], unit_start, stop, start
-
-
-def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, digest) of every passage that a document with a smaller doc_id holds too."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def rows_of(batch: pa.RecordBatch, rows: np.ndarray, digests: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(digests.view(np.int64))], ["doc_id", "digest"])
+
+    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            digests, rows, *_ = passages(Texts.of(batch.column("text"), lower=True), min_words)
-            _, first = np.unique(mix(digests + rows.astype(np.uint64)), return_index=True)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows[first])), pa.array(digests[first].view(np.int64))], ["doc_id", "digest"])
+            windows = Windows.of(Texts.of(batch.column("text"), lower=True), min_words)
+            digests = windows.anchors()
+            _, once = np.unique(windows.keys(digests), return_index=True)
+            yield rows_of(batch, windows.rows[once], digests[once])
 
-    found = docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, digest long")
-    shared = found.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return found.join(shared, "digest").filter("doc_id > keeper").select("doc_id", "digest")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            batch = batch.filter(batch.column("shared").is_valid())
+            windows = Windows.of(Texts.of(batch.column("text"), lower=True), min_words)
+            shared = np.isin(windows.keys(windows.anchors()), windows.keys(*_listed(batch.column("shared"))))
+            rows, digests = windows.rows[shared], windows.digests[shared]
+            _, once = np.unique(windows.keys(digests, rows), return_index=True)
+            yield rows_of(batch, rows[once], digests[once])
+
+    same = Window.partitionBy("digest")
+    anchors = docs.select("doc_id", "text").mapInArrow(anchor, "doc_id long, digest long")
+    shared = _by_document(anchors.withColumn("n", F.count("*").over(same)).filter("n > 1"), "shared")
+    # rest goes along so that the documents are shuffled once for this join and the one that cuts them
+    near = dealt.join(shared, F.col("doc_id") == F.col("of"), "left").select("text", "doc_id", "shared", "rest")
+    found = near.mapInArrow(compare, "doc_id long, digest long")
+    return found.withColumn("keeper", F.min("doc_id").over(same.orderBy("doc_id"))).filter("doc_id > keeper").select("doc_id", "digest")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -71,25 +117,24 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     are null or shorter than ``min_words`` words are left alone, and so are rows
     without a doc_id except for repeats within themselves.
     """
-    repeats = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("repeat_id")).agg(F.collect_set("digest").alias("repeats"))
     columns = [c for c in docs.columns if c != "text"]
     rest = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("rest")
-    joined = docs.select("text", F.col("doc_id").alias("doc_id"), rest).join(repeats, F.col("doc_id") == F.col("repeat_id"), "left").select("text", "repeats", "rest")
+    dealt = docs.select("text", F.col("doc_id").alias("doc_id"), rest)
+    repeats = _by_document(repeated_windows(docs, dealt, min_words), "repeats")
+    joined = dealt.join(repeats, F.col("doc_id") == F.col("of"), "left").select("text", "repeats", "rest")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             original = Texts.of(batch.column("text"))
-            digests, rows, first, stop, words = passages(Texts.of(batch.column("text"), lower=True), min_words)
-            # repeats within the text, then those that other documents hold
-            drop = np.ones(len(digests), dtype=bool)
-            drop[np.unique(mix(digests + rows.astype(np.uint64)), return_index=True)[1]] = False
-            listed = batch.column("repeats")
-            of = np.repeat(np.arange(batch.num_rows), np.diff(listed.offsets.to_numpy()) * listed.is_valid().to_numpy(zero_copy_only=False))
-            known = listed.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            drop |= np.isin(mix(digests + rows.astype(np.uint64)), mix(known + of.astype(np.uint64)))
+            windows = Windows.of(Texts.of(batch.column("text"), lower=True), min_words)
+            words, keys = windows.words, windows.keys(windows.digests)
+            # repeats within the text that don't overlap the first place, then those that other documents hold
+            _, once, which = np.unique(keys, return_index=True, return_inverse=True)
+            drop = windows.first >= windows.first[once][which] + min_words
+            drop |= np.isin(keys, windows.keys(*_listed(batch.column("repeats"))))
             depth = np.zeros(len(words) + 1, dtype=np.int64)
-            np.add.at(depth, first[drop], 1)
-            np.add.at(depth, stop[drop], -1)
+            depth[windows.first[drop]] += 1
+            depth[windows.first[drop] + min_words] -= 1
             gone = np.cumsum(depth[:-1]) > 0
             texts, removed = batch.column("text").to_pylist(), [[] for _ in range(batch.num_rows)]
             count = np.bincount(original.row_of(words[gone]), minlength=batch.num_rows)

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cohortlens.llm import bpe, licenses, near_duplicates, passages, quality
-from tests.llm.rows import ODD, documents, empty, prose
+from tests.llm.rows import ODD, WORDS, documents, empty, prose
 
 
 def words_of(text):
@@ -130,6 +130,35 @@ def test_repeated_passage_is_cut_once(spark):
     assert rest + texts[2][at:] == got[3].text
 
 
+def test_passage_from_mid_sentence_is_cut_whole(spark):
+    # made-up passages: the middle of one long sentence, set into other sentences and into text without any marks
+    shared = " ".join(WORDS[(7 * i * i + i) % 64] for i in range(30))
+    texts = [f"{prose(1, 6)} First {shared} here. {prose(2, 3)}", f"{prose(3, 8)} Second {shared} there, {prose(4, 5)}", f"third {shared.upper()}\nend"]
+    got = by_id(passages.remove_repeats(documents(spark, texts)))
+    assert got[1].text == texts[0]
+    assert got[2].text == f"{prose(3, 8)} Second there, {prose(4, 5)}" and got[2].words_removed == 30
+    assert got[3].text == "third end"
+
+
+def plain_repeats(texts, size):
+    """The words of each text that no earlier text holds in a run of ``size`` words."""
+    seen, kept = set(), []
+    for text in texts:
+        words = lowered(text).split()
+        runs = [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
+        gone = {j for i, run in enumerate(runs) if run in seen for j in range(i, i + size)}
+        seen.update(runs)
+        kept.append([w for i, w in enumerate(words) if i not in gone])
+    return kept
+
+
+def test_passages_match_all_runs(spark):
+    source = prose(50, 60).split()
+    texts = [" ".join([*prose(i, 3).split(), *source[11 * i : 11 * i + 20 + 3 * i], *prose(90 + i, 3).split()]) for i in range(24)]
+    got = by_id(passages.remove_repeats(documents(spark, texts)))
+    assert [lowered(got[i].text).split() for i in range(1, 25)] == plain_repeats(texts, 25)
+
+
 def test_tokens_equal_the_library(spark):
     texts = [*ODD, "ΑΣ ΣΑΣ İK", "<|endoftext|>x y<|startoftext|>", "é ́a b\x85c", "ab" * 900, "don't 12a34 中文字", "​x"]
     library = Tokenizer.from_file(bpe.default_vocabulary())
