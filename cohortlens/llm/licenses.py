@@ -24,10 +24,20 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-#: Licences as (label, keyword, pattern of the name in lower-case words, versions).
+_NC, _ND, _SA = "non ?commercial", "no ?deriv(?:ative|atives|s)?(?: works)?", "share ?alike"
+
+
+def _commons(*terms: str) -> str:
+    """A Creative Commons licence written out, with any of ``terms`` after the attribution."""
+    return f"creative commons (?:{'|'.join(terms)})(?: licen[cs]e)?"
+
+
+#: Licences as (label, keyword, pattern of the name in lower-case words, versions).  The
+#: keyword is a word that every text of the pattern holds, so other names have rows of their own.
 LICENSES = (
     ("afl", "academic", "academic free licen[cs]e", "1.1 1.2 2.0 2.1 3.0"),
     ("agpl", "affero", "(?:gnu )?affero (?:general public licen[cs]e|gpl)", "1.0 3.0"),
+    ("agpl", "agpl", "(?:gnu )?agpl", "1.0 3.0"),
     ("apache", "apache", "apache(?: software)? licen[cs]e", "1.0 1.1 2.0"),
     ("apsl", "apple", "apple public source licen[cs]e", "1.0 1.1 1.2 2.0"),
     ("artistic", "artistic", "artistic licen[cs]e", "1.0 2.0"),
@@ -35,12 +45,18 @@ LICENSES = (
     ("bsl", "boost", "boost software licen[cs]e", "1.0"),
     ("busl", "business", "business source licen[cs]e", "1.0 1.1"),
     ("cc0", "cc0", "(?:creative commons )?cc0", "1.0"),
-    ("cc-by", "by", "(?:creative commons attribution|cc by)", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by", "by", "cc by", "1.0 2.0 2.5 3.0 4.0"),
     ("cc-by-nc", "nc", "cc by nc", "1.0 2.0 2.5 3.0 4.0"),
     ("cc-by-nc-nd", "nd", "cc by nc nd", "1.0 2.0 2.5 3.0 4.0"),
     ("cc-by-nc-sa", "sa", "cc by nc sa", "1.0 2.0 2.5 3.0 4.0"),
     ("cc-by-nd", "nd", "cc by nd", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-sa", "sa", "(?:creative commons attribution share ?alike|cc by sa)", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-sa", "sa", "cc by sa", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by", "commons", _commons("attribution", "by"), "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc", "commons", _commons(f"attribution {_NC}", "by nc"), "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc-nd", "commons", _commons(f"attribution {_NC} {_ND}", f"attribution {_ND} {_NC}", "by nc nd", "by nd nc"), "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc-sa", "commons", _commons(f"attribution {_NC} {_SA}", "by nc sa"), "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nd", "commons", _commons(f"attribution {_ND}", "by nd"), "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-sa", "commons", _commons(f"attribution {_SA}", "by sa"), "1.0 2.0 2.5 3.0 4.0"),
     ("cddl", "development", "common development and distribution licen[cs]e", "1.0 1.1"),
     ("cecill", "cecill", "cecill(?: free software)? licen[cs]e", "1.0 1.1 2.0 2.1"),
     ("cpl", "common", "common public licen[cs]e", "1.0"),
@@ -52,9 +68,11 @@ LICENSES = (
     ("gpl", "general", "(?:gnu )?general public licen[cs]e", "1.0 2.0 3.0"),
     ("isc", "isc", "isc licen[cs]e", ""),
     ("lgpl", "lgpl", "(?:gnu )?lgpl", "2.0 2.1 3.0"),
+    ("lgpl", "gpl", "(?:gnu )?(?:lesser|library) gpl", "2.0 2.1 3.0"),
     ("lgpl", "general", "(?:gnu )?(?:lesser|library) general public licen[cs]e", "2.0 2.1 3.0"),
     ("lppl", "latex", "latex project public licen[cs]e", "1.0 1.1 1.2 1.3"),
-    ("mit", "mit", "(?:mit|expat)(?: x11)? licen[cs]e", ""),
+    ("mit", "mit", "mit(?: x11)? licen[cs]e", ""),
+    ("mit", "expat", "expat(?: x11)? licen[cs]e", ""),
     ("mpl", "mozilla", "mozilla public licen[cs]e", "1.0 1.1 2.0"),
     ("ms-pl", "microsoft", "microsoft public licen[cs]e", ""),
     ("ms-rl", "microsoft", "microsoft reciprocal licen[cs]e", ""),
@@ -74,6 +92,8 @@ LICENSES = (
     ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e", ""),
     ("zpl", "zope", "zope public licen[cs]e", "1.1 2.0 2.1"),
 )
+#: Short names that are also written in one word with their version, as in GPLv3.
+JOINED = ("agpl", "gpl", "lgpl")
 #: Words that grant a licence.
 GRANT = "(?:licen[cs]ed|released|distributed|available) under (?:the )?(?:terms of the )?"
 #: Confidence of a detection by priority, the most telling kind of rule first.
@@ -101,10 +121,14 @@ def rules() -> list[tuple[int, int, str, str, str]]:
                 found.append((2, f"{label}-{version}", keyword, f"(?:{GRANT})?(?:{words} {name}|{label} {words} licen[cs]e)"))
             else:
                 found.append((2, f"{label}-{version}", keyword, f"(?:{GRANT})?{name}(?: version| v)? v?{loose}(?! [0-9])"))
+            for joined in (f"{keyword}v", keyword) if keyword in JOINED else ():
+                word = joined + words.split()[0]
+                found.append((2, f"{label}-{version}", word, f"(?:{GRANT})?{name.removesuffix(keyword)}{joined}{loose}(?! [0-9])"))
+                found.append((4, label, word, name.removesuffix(keyword) + word))
         found.append((1, label, "spdx", f"spdx licen[cs]e identifier {spelled}"))
         found.append((3, label, keyword, f"{GRANT}{name}"))
         found.append((4, label, keyword, name))
-    found.sort(key=lambda rule: rule[0])
+    found = sorted(dict.fromkeys(found), key=lambda rule: rule[0])
     return [(number, priority, label, keyword, f"(?<= ){pattern}(?= )") for number, (priority, label, keyword, pattern) in enumerate(found)]
 
 

@@ -71,6 +71,14 @@ def test_license_base_phrases(spark, texts):
         ("licensed under CC-BY-NC-SA 4.0 or the Mozilla Public License 2.0", "cc-by,cc-by-nc-sa-4.0,mpl-2.0"),
         ("3-clause BSD license; Eclipse Public License", "bsd-3-clause,epl"),
         ("a license to fish", ""),
+        ("Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa-4.0"),
+        ("Written by us. Creative Commons Attribution-ShareAlike 3.0", "cc-by-sa-3.0"),
+        ("under a Creative Commons Attribution License", "cc-by"),
+        ("Creative Commons Attribution-NonCommercial 4.0; Creative Commons Attribution-NoDerivs 2.0", "cc-by-nc-4.0,cc-by-nd-2.0"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International", "cc-by-nc-nd-4.0"),
+        ("Expat License", "mit"),
+        ("released under GPLv3, LGPLv2.1+ or AGPL-3.0", "agpl-3.0,gpl-3.0,lgpl-2.1"),
+        ("GNU GPLv2 2007", "gpl"),
     ],
 )
 def test_license_versions_suppress_bare_names(spark, text, labels):
@@ -79,6 +87,25 @@ def test_license_versions_suppress_bare_names(spark, text, labels):
     assert (row.score > 0) == bool(labels)
 
 
+def examples(pattern):
+    """Every text that a licence pattern stands for."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([^()])\?", pattern)
+    if not group:
+        return {pattern}
+    choices = group[1].split("|") if group[1] is not None else list(group[3] or group[4])
+    if group[2] or group[4]:
+        choices.append("")
+    return set().union(*(examples(pattern[: group.start()] + c + pattern[group.end() :]) for c in choices))
+
+
+def test_license_keywords_let_their_patterns_through():
+    for _, _, label, keyword, pattern in licenses.rules():
+        plain = re.sub(r"\(\?(?:<=|=|!)[^()]*\)", "", pattern).replace(f"(?:{licenses.GRANT})?", "").replace(licenses.GRANT, "licensed under ")
+        for text in examples(plain):
+            assert re.search(pattern, f" {text} "), (label, text)
+            assert keyword in text.split() and re.search(licenses.KEYWORDS, text), (label, text)
+
+
 def plain_components(texts, width, percent):
     sets = {}
     for i, text in enumerate(texts, 1):
