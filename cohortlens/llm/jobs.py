@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, licenses, mixing, near_duplicates, neighbors, passages, quality, ring, token_shards
+from cohortlens.llm import bpe, codebooks, divergence, licenses, mixing, near_duplicates, neighbors, passages, quality, ring, token_shards
+from cohortlens.llm import personal_data as personal
+from cohortlens.llm.staging import staged
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +65,28 @@ def shard_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of each document for eight readers that get the same number of documents."""
     placed = ring.shard_report(_documents(spark, tables_dir), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each source's words differ from the other sources of its language, and which words stand out."""
+    return divergence.audit(_documents(spark, tables_dir))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error they cause per vector and per label."""
+    codes, books = codebooks.compress(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    codes = staged(codes, "vector-codes")
+    of_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codebooks.digest(books)).alias("codebooks_sha256")
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card, phone and account numbers, and names."""
+    found = personal.find(_documents(spark, tables_dir))
+    kinds = F.transform("spans", lambda s: F.when(s["by_pattern"], s["kind"]))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("spans", lambda s: s["by_pattern"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -21,6 +21,7 @@ class Transducer:
     target: np.ndarray
     skipped: np.ndarray
     final: np.ndarray
+    terms: int
 
     @classmethod
     def of(cls, terms: Iterable[bytes]) -> Transducer:
@@ -57,17 +58,21 @@ class Transducer:
                 target.append(to)
                 skipped.append(before)
                 before += accepts[to]
-        return cls(np.array(arcs, np.uint32), np.array(target, np.uint32), np.array(skipped, np.uint32), np.array([key[0] for key in known], bool))
+        return cls(np.array(arcs, np.uint64), np.array(target, np.uint32), np.array(skipped, np.uint32), np.array([key[0] for key in known], bool), accepts[-1])
 
-    @property
-    def size(self) -> int:
-        return sum(part.nbytes for part in (self.arcs, self.target, self.skipped, self.final))
+    def parts(self) -> list[bytes]:
+        """The arrays as bytes, in the order that :meth:`load` takes them."""
+        return [part.tobytes() for part in (self.arcs, self.target, self.skipped, self.final)]
+
+    @classmethod
+    def load(cls, parts: list[bytes], terms: int) -> Transducer:
+        return cls(*(np.frombuffer(part, kind) for part, kind in zip(parts, (np.uint64, np.uint32, np.uint32, bool))), terms)
 
     def ordinals(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The ordinal of the term in each byte range of ``data``, or -1 where it is none."""
         out = np.full(len(start), -1, dtype=np.int64)
         row, at, place = np.arange(len(start)), start, np.zeros(len(start), np.int64)
-        state = np.full(len(start), len(self.final) - 1, dtype=np.uint32)
+        state = np.full(len(start), len(self.final) - 1, dtype=np.uint64)
         while len(row):
             ended = at == end[row]
             accepted = ended & self.final[state]
@@ -75,18 +80,18 @@ class Transducer:
             row, at, place, state = row[~ended], at[~ended], place[~ended], state[~ended]
             if not len(self.arcs):
                 break
-            wanted = state << np.uint32(8) | data[at]
+            wanted = state << np.uint64(8) | data[at]
             arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
             on = self.arcs[arc] == wanted
             arc = arc[on]
-            row, at, place, state = row[on], at[on] + 1, place[on] + self.skipped[arc], self.target[arc]
+            row, at, place, state = row[on], at[on] + 1, place[on] + self.skipped[arc], self.target[arc].astype(np.uint64)
         return out
 
     def term(self, ordinal: int) -> bytes:
         """The term with this ordinal."""
         out, state = bytearray(), len(self.final) - 1
         while ordinal or not self.final[state]:
-            first, stop = np.searchsorted(self.arcs, [state << 8, (state + 1) << 8])
+            first, stop = np.searchsorted(self.arcs, np.array([state << 8, (state + 1) << 8], np.uint64))
             arc = first + int(np.searchsorted(self.skipped[first:stop], ordinal, side="right")) - 1
             out.append(int(self.arcs[arc]) & 255)
             ordinal -= int(self.skipped[arc])
