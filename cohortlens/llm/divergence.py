@@ -139,9 +139,10 @@ def recount(texts: DataFrame, shares: Broadcast) -> DataFrame:
                     found = share.transducer.ordinals(data, edges[used], edges[used + 1])
                     ordinal = np.where(found >= 0, found + share.first, ordinal)
                 known = ordinal[which] >= 0
-                pairs, n = np.unique(np.stack([source[here][known].astype(np.int64), ordinal[which][known]]), axis=1, return_counts=True)
+                most = ordinal.max(initial=0) + 1
+                pairs, n = np.unique(source[here][known].astype(np.int64) * most + ordinal[which][known], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(n), pa.string()), sources.dictionary.take(pa.array(pairs[0])), pa.array(pairs[1]), pa.array(n, pa.int64())],
+                    [pa.array([name] * len(n), pa.string()), sources.dictionary.take(pa.array(pairs // most)), pa.array(pairs % most), pa.array(n, pa.int64())],
                     ["lang", "source", "ordinal", "n"],
                 )
 
