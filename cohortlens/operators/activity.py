@@ -62,8 +62,12 @@ def active_users(
     ``spine`` (one date column), there is one row per spine date, zero-filled,
     and periods outside it are dropped.
     """
+    return named_counts(active_counts(fact, grain), grain, spine)
+
+
+def named_counts(counts: DataFrame, grain: str, spine: DataFrame | None = None) -> DataFrame:
+    """Finish ``period, active, core`` counts as :func:`active_users` returns them."""
     period, all_col, core_col = ACTIVE_COLUMNS[grain]
-    counts = active_counts(fact, grain)
     if spine is None:
         return counts.select(
             F.col("period").alias(period), F.col("active").alias(all_col), F.col("core").alias(core_col)

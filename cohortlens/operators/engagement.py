@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_start
@@ -22,10 +22,9 @@ def category_engagement(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> Da
     own.  Miles per event divides by every row, null amounts included.
     """
     rows = fact.where(F.col("event_type").isin(*PRIMARY_EVENT_TYPES) & (F.col("event_date") < F.lit(cutoff)))
-    action = F.when(F.col("event_type") == "miles_earned", F.lit("earned")).otherwise(F.lit("redeemed"))
     keys = ["event_month", "action_type", "transaction_category"]
     per_member = rows.groupBy(
-        month_start("event_date").alias("event_month"), action.alias("action_type"), "transaction_category", "user_id"
+        month_start("event_date").alias("event_month"), action_of("event_type").alias("action_type"), "transaction_category", "user_id"
     ).agg(F.sum("miles_amount").alias("miles"), F.count(F.lit(1)).alias("events"))
     groups = per_member.groupBy(*keys).agg(
         F.count("user_id").alias("users"),
@@ -33,9 +32,21 @@ def category_engagement(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> Da
         F.sum("events").alias("events"),
     )
     monthly = per_member.groupBy("event_month").agg(F.count_distinct("user_id").alias("total_active_users"))
+    return engagement_rates(groups, monthly)
+
+
+def action_of(event_type: str) -> Column:
+    """``earned`` or ``redeemed`` for the two primary event types."""
+    return F.when(F.col(event_type) == "miles_earned", F.lit("earned")).otherwise(F.lit("redeemed"))
+
+
+def engagement_rates(groups: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Finish users, miles and events per group as :func:`category_engagement` returns them; ``monthly`` has each month's members."""
     out = groups.join(monthly, "event_month", "left")
     return out.select(
-        *keys,
+        "event_month",
+        "action_type",
+        "transaction_category",
         "users",
         F.coalesce(F.col("total_active_users"), F.lit(0)).cast("long").alias("total_active_users"),
         F.try_divide(F.col("users").cast("double"), F.col("total_active_users")).alias("engagement_rate"),

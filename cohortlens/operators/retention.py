@@ -66,7 +66,11 @@ def retention_overall(fact: DataFrame) -> DataFrame:
     have rows.  One scan: member-days counted per offset, the size read off
     offset 0 of the same small result.
     """
-    counts = member_days(fact).groupBy("days_since_cohort").agg(F.count(F.lit(1)).alias("retained_users"))
+    return overall_rates(member_days(fact).groupBy("days_since_cohort").agg(F.count(F.lit(1)).alias("retained_users")))
+
+
+def overall_rates(counts: DataFrame) -> DataFrame:
+    """Finish ``retained_users`` per ``days_since_cohort`` as :func:`retention_overall` returns them."""
     counts = counts.withColumn("_z", F.when(F.col("days_since_cohort") == 0, F.col("retained_users")).otherwise(0))
     out = size_from_day_zero(counts, [], "_z")
     return _rates(out).select(
@@ -96,6 +100,11 @@ def retention_by_segment(
         F.count_if(early).alias("retained_users"),
         F.count_if(day_zero & early if eligible_only else day_zero).alias("_z"),
     )
+    return segment_rates(counts, segment)
+
+
+def segment_rates(counts: DataFrame, segment: str) -> DataFrame:
+    """Finish ``retained_users`` and members at day 0 (``_z``) as :func:`retention_by_segment` returns them."""
     out = size_from_day_zero(counts, [segment], "_z").where(F.col("retained_users") > 0)
     return _rates(out).select(
         "days_since_cohort", segment, "retained_users", "cohort_size", "retention_rate", "churn_rate"

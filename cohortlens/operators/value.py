@@ -45,6 +45,11 @@ def triangle_retention(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, days:
         F.count_if(F.col("event_date") < F.lit(cutoff)).alias("retained_users"),
         F.count_if(F.col("days_since_cohort") == 0).alias("_z"),
     )
+    return band_rates(counts)
+
+
+def band_rates(counts: DataFrame) -> DataFrame:
+    """Finish ``retained_users`` and members at day 0 (``_z``) as :func:`triangle_retention` returns them."""
     out = size_from_day_zero(counts, ["earnings_bucket"], "_z").where(F.col("retained_users") > 0)
     return out.select(
         "earnings_bucket",

@@ -87,24 +87,28 @@ def build_user_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path, ["user_id", "country"])
 
 
+def metric_builders(spark: SparkSession) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The metric tables by name, each built from the event fact."""
+    return {
+        "dau": lambda f: activity.dau(f, spark),
+        "wau": lambda f: activity.active_users(f, "week"),
+        "mau": lambda f: activity.active_users(f, "month"),
+        "growth_daily": lambda f: growth.growth_accounting(f, "day"),
+        "growth_weekly": lambda f: growth.growth_accounting(f, "week"),
+        "growth_monthly": lambda f: growth.growth_accounting(f, "month"),
+        "retention_overall": retention.retention_overall,
+        "retention_country": lambda f: retention.retention_by_segment(f, "country"),
+        "retention_platform": lambda f: retention.retention_by_segment(f, "platform"),
+        "retention_utm": lambda f: retention.retention_by_segment(f, "utm_source"),
+        "triangle_retention": value.triangle_retention,
+        "category_engagement": engagement.category_engagement,
+    }
+
+
 def _mart_steps(spark: SparkSession) -> list[tuple[str, str | None, Callable[[DataFrame], DataFrame]]]:
-    """Metric tables as ``(name, input table, builder)``; input ``None`` means the raw table."""
-    return [
-        ("build_user_dim", None, stage_users),
-        ("build_calendar", None, lambda _raw: calendar(spark)),
-        ("dau", "build_event_fact", lambda f: activity.dau(f, spark)),
-        ("wau", "build_event_fact", lambda f: activity.active_users(f, "week")),
-        ("mau", "build_event_fact", lambda f: activity.active_users(f, "month")),
-        ("growth_daily", "build_event_fact", lambda f: growth.growth_accounting(f, "day")),
-        ("growth_weekly", "build_event_fact", lambda f: growth.growth_accounting(f, "week")),
-        ("growth_monthly", "build_event_fact", lambda f: growth.growth_accounting(f, "month")),
-        ("retention_overall", "build_event_fact", retention.retention_overall),
-        ("retention_country", "build_event_fact", lambda f: retention.retention_by_segment(f, "country")),
-        ("retention_platform", "build_event_fact", lambda f: retention.retention_by_segment(f, "platform")),
-        ("retention_utm", "build_event_fact", lambda f: retention.retention_by_segment(f, "utm_source")),
-        ("triangle_retention", "build_event_fact", value.triangle_retention),
-        ("category_engagement", "build_event_fact", engagement.category_engagement),
-    ]
+    """Tables as ``(name, input table, builder)``; input ``None`` means the raw table."""
+    metrics = [(name, "build_event_fact", build) for name, build in metric_builders(spark).items()]
+    return [("build_user_dim", None, stage_users), ("build_calendar", None, lambda _raw: calendar(spark)), *metrics]
 
 
 def build_marts(
