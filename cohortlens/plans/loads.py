@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import loading, loads
+from cohortlens.sources.files import read_batch_file_lines
 from cohortlens.sources.lines import check_event_lines, good_lines
 from cohortlens.sources.storage import new_run_dir, publish, read_table, replace_partitions
 from cohortlens.sources.tables import (
@@ -91,6 +93,17 @@ def finished_events(spark: SparkSession, path: str) -> DataFrame:
     return _rows(spark, path).join(stopped, "load_batch", "left_anti").select(*RAW_EVENT_SCHEMA.fieldNames())
 
 
+def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Bad lines of all loads into the managed table at ``path``: file_name, line_no, line, reason and load_batch."""
+    schema = "file_name string, line_no long, line string, reason string, load_batch long"
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/quarantine")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_waiting_files(spark: SparkSession, lines: DataFrame, path: str, started_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Add every file of ``lines`` that has no finished load to the managed table at ``path``.
 
@@ -141,3 +154,12 @@ def ingest_event_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     create_event_table(read_miles_events(spark, tables_dir).limit(0), read_load_log(spark, tables_dir), path)
     _, checked = load_waiting_files(spark, read_event_lines(spark, tables_dir), path, dt.datetime.now(dt.timezone.utc))
     return good_lines(checked).select(*PARSED_COLUMNS)
+
+
+def load_event_stream(spark: SparkSession, file: str, path: str) -> DataFrame:
+    """Load the CSV file ``file``, of any size, into the managed event table at ``path``.
+
+    Returns its good rows with their ``line_no``; bad lines are in :func:`quarantined_lines`.
+    """
+    _, checked = load_waiting_files(spark, read_batch_file_lines(spark, file), path, dt.datetime.now(dt.timezone.utc))
+    return good_lines(checked).select(*EVENT_COLUMNS, "line_no")

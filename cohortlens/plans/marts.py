@@ -13,29 +13,15 @@ from pyspark.sql import types as T
 from cohortlens.functions.dates import utc_date
 from cohortlens.operators import activity, cleaning, engagement, growth, retention, value
 from cohortlens.operators.staging import FACT_COLUMNS, calendar, stage_events, stage_users
-from cohortlens.sources.storage import new_run_dir, publish, read_table, replace_partitions
+from cohortlens.sources.storage import new_run_dir
 from cohortlens.sources.tables import read_miles_events
+from cohortlens.sources.versions import current_version, read_version, write_version
 
 log = logging.getLogger(__name__)
 
 # Most date ranges that the refresh asks the raw scan for.
 MAX_RANGES = 32
 
-FACT_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("event_date", T.DateType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("event_flag", T.StringType()),
-        T.StructField("transaction_category", T.StringType()),
-        T.StructField("miles_amount", T.DoubleType()),
-        T.StructField("platform", T.StringType()),
-        T.StructField("utm_source", T.StringType()),
-        T.StructField("country", T.StringType()),
-    ]
-)
-
 
 def _fact_order() -> list[Column]:
     """The order inside fact files; it starts with the partition column, or Spark would sort again by that."""
@@ -48,7 +34,7 @@ def publish_event_fact(raw: DataFrame, path: str) -> None:
     Rows are ordered by member, newest first, inside each file, which keeps per-member
     reads compact without a global sort.
     """
-    publish(stage_events(raw), path, partition_by="event_date", sort_within=_fact_order())
+    write_version(stage_events(raw), path, partition_by="event_date", sort_within=_fact_order())
 
 
 def publish_clean_events(raw: DataFrame, path: str) -> None:
@@ -57,13 +43,13 @@ def publish_clean_events(raw: DataFrame, path: str) -> None:
     Both replace the previous version.
     """
     cleaned = cleaning.clean_values(raw)
-    publish(stage_events(cleaning.clean_events(cleaned)), f"{path}/events", partition_by="event_date", sort_within=_fact_order())
-    publish(cleaning.set_aside(cleaned), f"{path}/set_aside")
+    write_version(stage_events(cleaning.clean_events(cleaned)), f"{path}/events", partition_by="event_date", sort_within=_fact_order())
+    write_version(cleaning.set_aside(cleaned), f"{path}/set_aside")
 
 
 def read_event_fact(spark: SparkSession, path: str) -> DataFrame:
-    """A stored event fact with its declared schema and column order."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    """The current version of a stored event fact."""
+    return read_version(spark, path).select(*FACT_COLUMNS)
 
 
 def build_event_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +69,13 @@ def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_user_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the user table of ``miles_events`` and return the stored table."""
     path = new_run_dir(spark, "build_user_dim") + "/dim_users"
-    publish(stage_users(read_miles_events(spark, tables_dir)), path)
-    return read_table(spark, path, ["user_id", "country"])
+    write_version(stage_users(read_miles_events(spark, tables_dir)), path)
+    return read_version(spark, path)
+
+
+def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole published event fact as stored, where every ad-hoc analysis starts."""
+    return build_event_fact(spark, tables_dir)
 
 
 def metric_builders(spark: SparkSession) -> dict[str, Callable[[DataFrame], DataFrame]]:
@@ -111,13 +102,11 @@ def _mart_steps(spark: SparkSession) -> list[tuple[str, str | None, Callable[[Da
     return [("build_user_dim", None, stage_users), ("build_calendar", None, lambda _raw: calendar(spark)), *metrics]
 
 
-def build_marts(
-    spark: SparkSession, raw: DataFrame, out_dir: str, store_fact: Callable[[DataFrame, str], object] = publish_event_fact
-) -> list[tuple[str, int]]:
+def build_marts(spark: SparkSession, raw: DataFrame, out_dir: str) -> list[tuple[str, int]]:
     """Build the event fact, user table, calendar and metric tables under ``out_dir``.
 
     The fact is stored first and every metric reads the stored fact, so the raw
-    log is scanned once.  ``store_fact(raw, path)`` may update a fact that is stored already.
+    log is scanned once.  Each table is stored as a new version.
     A table whose input failed is skipped; other tables still build, and the run then ends
     with a :class:`BuildError` that names those missing.  Returns ``(table_name, row_count)``
     for each table written.
@@ -127,7 +116,7 @@ def build_marts(
     fact_path = f"{out_dir}/build_event_fact"
     fact = None
     try:
-        store_fact(raw, fact_path)
+        publish_event_fact(raw, fact_path)
         # One relation over the stored fact: its partition listing is done once
         # and shared by every metric below.
         fact = read_event_fact(spark, fact_path)
@@ -142,8 +131,8 @@ def build_marts(
             continue
         try:
             path = f"{out_dir}/{name}"
-            publish(build(raw if source is None else fact), path)
-            written.append((name, spark.read.parquet(path).count()))
+            write_version(build(raw if source is None else fact), path)
+            written.append((name, read_version(spark, path).count()))
         except Exception:
             log.exception("%s failed", name)
             failed.add(name)
@@ -197,13 +186,15 @@ def refresh_event_fact(
         scope = F.lit(False)
         for first, last in date_ranges([d for d in dates if d is not None]):
             lo = dt.datetime.combine(first, dt.time(), dt.timezone.utc)
-            hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-            scope = scope | ((F.col("event_time") >= F.lit(lo)) & (F.col("event_time") < F.lit(hi)))
+            within = F.col("event_time") >= F.lit(lo)
+            if last < dt.date.max:
+                within &= F.col("event_time") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
+            scope = scope | within
         if None in dates:
             scope = scope | F.col("event_time").isNull()
         fact = stage_events(raw.where(scope))
         rebuilt = fact.join(touched, fact["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
-        replace_partitions(rebuilt, fact_path, "event_date", sort_within=_fact_order())
+        write_version(rebuilt, fact_path, "event_date", _fact_order(), based_on=current_version(spark, fact_path))
     reached = reached or since
     runs = spark.createDataFrame([(since, reached)], "since timestamp, loaded_at_reached timestamp")
     runs.coalesce(1).write.mode("append").parquet(state_path)

@@ -12,6 +12,7 @@ from cohortlens.operators.staging import stage_events
 from cohortlens.plans import loads as load_jobs
 from cohortlens.plans import marts, quality
 from cohortlens.sources.lines import HEADER, parse_event_lines
+from cohortlens.sources.versions import current_version
 from cohortlens.sources.tables import EVENT_COLUMNS, read_event_lines, read_load_log, read_miles_events
 from tests.helpers import rows_of, utc
 
@@ -157,7 +158,9 @@ def test_date_ranges_leave_out_the_longest_gaps():
 
 def test_fact_files_are_by_member_newest_first(spark, small_dir, tmp_path):
     marts.publish_event_fact(read_miles_events(spark, small_dir), str(tmp_path / "fact"))
-    for file in glob.glob(str(tmp_path / "fact" / "*" / "*.parquet"))[:40]:
+    files = glob.glob(str(tmp_path / "fact" / "data" / "*" / "*" / "*.parquet"))[:40]
+    assert len(files) == 40
+    for file in files:
         rows = pq.read_table(file, columns=["user_id", "event_time"]).to_pylist()
         keys = [(r["user_id"] or "", r["event_time"] is not None and -r["event_time"].timestamp()) for r in rows]
         assert keys == sorted(keys)
@@ -177,17 +180,17 @@ def test_refresh_rewrites_only_touched_dates(spark, small_dir, tmp_path):
     since = utc(2026, 3, 1)
     path = str(tmp_path / "fact")
     marts.publish_event_fact(raw.where(F.col("loaded_at") <= F.lit(since)), path)
-    before = {p: os.path.getmtime(os.path.join(path, p)) for p in os.listdir(path) if p.startswith("event_date=")}
+    before = set(current_version(spark, path).folders)
     touched = {
         f"event_date={r[0]}" if r[0] is not None else "event_date=__HIVE_DEFAULT_PARTITION__"
         for r in stage_events(raw.where(F.col("loaded_at") > F.lit(since))).select("event_date").distinct().collect()
     }
     reached = marts.refresh_event_fact(spark, raw, path, since, str(tmp_path / "runs"))
     assert reached == raw.agg(F.max("loaded_at")).first()[0]
-    after = {p: os.path.getmtime(os.path.join(path, p)) for p in os.listdir(path) if p.startswith("event_date=")}
-    for p, t in before.items():
-        if p not in touched:
-            assert after[p] == t
+    after = set(current_version(spark, path).folders)
+    # folders of other dates are the same ones, and those of touched dates are new
+    assert {folder.partition("/")[2] for folder in before - after} <= touched
+    assert {folder.partition("/")[2] for folder in after - before} == touched
     full = stage_events(raw)
     assert rows_of(marts.read_event_fact(spark, path)) == rows_of(full)
     marts.refresh_event_fact(spark, raw, path, since, str(tmp_path / "runs"))
