@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from cohortlens.llm.words import text_chunks
 
 #: Encoded words that a task keeps before it drops those that the texts at hand don't use.
-KEPT = 150_000
+KEPT = 300_000
 #: Words with more parts than this are merged through a heap, which doesn't rescan them.
 SHORT = 64
 _NO_RANK = 1 << 40
@@ -145,7 +145,7 @@ class Vocabulary:
         """Add the ids of new pieces."""
         pieces = [piece.encode() for piece in new]
         sizes = np.array([len(p) for p in pieces], dtype=np.int64)
-        for low, high in ((0, 5), (5, 8), (8, 11), (11, 16), (16, 32), (32, SHORT)):
+        for low, high in ((0, 3), (3, 4), (4, 5), (5, 6), (6, 7), (7, 8), (8, 9), (9, 10), (10, 12), (12, 14), (14, 17), (17, 21), (21, 32), (32, SHORT)):
             for chosen in np.array_split(np.flatnonzero((sizes > low) & (sizes <= high)), 1 + len(pieces) * high // 500_000):
                 if not len(chosen):
                     continue
@@ -220,6 +220,8 @@ def encode(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])])
             ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)], ["doc_id", "ids"])
+        # Spark uses this process for other stages, too, and they need the memory
+        vocabulary.cache_clear()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 

@@ -57,7 +57,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             size = np.bincount(texts.row_of(texts.words()[0]), minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("source"), pa.array(size, pa.int64())], ["doc_id", "source", "size"])
 
-    return docs.select("doc_id", F.col("source").cast("string"), "text").mapInArrow(count, "doc_id long, source string, size long")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("source").cast("string"), "text").mapInArrow(count, f"doc_id {kind}, source string, size long")
 
 
 def targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
@@ -175,39 +176,59 @@ def mix_report(docs: DataFrame, seed: int = 7) -> DataFrame:
     return rows.join(taken, ["doc_id", "number", "begin", "size"], "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
-def mixed(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """The mix as documents, with the columns of ``docs``.
+def runs_of_words(drawn: DataFrame) -> DataFrame:
+    """Unbroken runs of words from the drawn pieces of documents: blocks side by side in a shard are one run.
 
-    A document appears once for each round in which its blocks are drawn, with the
-    words taken in that round; a whole document keeps its text unchanged.  ``doc_id``
-    then repeats, as a word may be taken ``REPEATS`` times.  Documents without words
-    have nothing to take.
+    ``drawn`` has doc_id, begin (which tells rows with one doc_id apart), shard, round,
+    block, from_word and to_word.
     """
-    counts = staged(word_counts(docs), "mix-sizes")
+    taken = ["doc_id", "begin", "shard", "round"]
+    # neighbouring blocks have the same difference to their rank
+    run = F.col("block") - F.row_number().over(Window.partitionBy(*taken).orderBy("block"))
+    return drawn.withColumn("run", run).groupBy(*taken, "run").agg(F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word"))
+
+
+def in_shards(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """The mix as documents: the columns of ``docs`` and ``output_shard``, whose contents the draws decide.
+
+    Each row is an unbroken run of words of one document, as long as the blocks that its
+    shard drew allow; a whole document keeps its text unchanged.  ``doc_id`` repeats for
+    documents that are cut or taken more than once.  Rows without a doc_id and different
+    texts with one doc_id are taken on their own; equal rows are taken alike.  Documents
+    without words have nothing to take.
+    """
+    columns, spark = docs.columns, docs.sparkSession
+    # doc_ids can be missing or stand for several texts
+    key = F.concat_ws(":", F.col("doc_id"), F.hex(F.xxhash64("text")))
+    counts = staged(word_counts(docs.select(key.alias("doc_id"), "source", "text")), "mix-sizes")
     plan = plan_sources(counts)
-    # repeated rows share one layout, so that each row joins its own words once
-    rows = packed(counts.dropDuplicates(["doc_id"]), plan)
-    taken = (
-        pieces(rows).join(draws(docs.sparkSession, plan, seed), ["number", "block"])
-        .groupBy(F.col("doc_id").alias("taken_id"), "round")
-        .agg(F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("spans"))
-    )
-    columns = docs.columns
+    # equal rows share one layout, so that each joins its own words once
+    drawn = pieces(packed(counts.dropDuplicates(["doc_id"]), plan)).join(draws(spark, plan, seed), ["number", "block"])
+    span = F.struct("shard", "from_word", "to_word")
+    taken = runs_of_words(drawn).groupBy(F.col("doc_id").alias("taken_id")).agg(F.sort_array(F.collect_list(span)).alias("spans"))
     rest = F.struct(*(F.col(f"`{c}`") for c in columns if c != "text")).alias("rest")
-    joined = docs.select("text", "doc_id", rest).join(taken, F.col("doc_id") == F.col("taken_id")).select("text", "spans", "rest")
+    joined = docs.select("text", key.alias("key"), rest).join(taken, F.col("key") == F.col("taken_id")).select("text", "spans", "rest")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             texts = Texts.of(batch.column("text"))
             words = texts.words()[0]
-            out = []
+            out, of, shards = [], [], []
             for row, spans in enumerate(batch.column("spans").to_pylist()):
                 begin, end = texts.starts[row], texts.starts[row + 1]
                 at = words[slice(*np.searchsorted(words, [begin, end]))]
-                edge = lambda i: begin if i == 0 else end if i >= len(at) else at[i]
-                out.append(b"".join(texts.data[edge(s["from_word"]) : edge(s["to_word"])].tobytes() for s in spans).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(out, pa.string())], ["rest", "text"])
-
-    cleaned = joined.mapInArrow(cut, f"rest {dict(joined.dtypes)['rest']}, text string")
+                for span in spans:
+                    a, b = span["from_word"], span["to_word"]
+                    out.append(texts.data[at[a] if a else begin : at[b] if b < len(at) else end].tobytes().decode())
+                    of.append(row)
+                    shards.append(span["shard"])
+            yield pa.RecordBatch.from_arrays([batch.column("rest").take(pa.array(of, pa.int64())), pa.array(out, pa.string()), pa.array(shards, pa.int64())], ["rest", "text", "shard"])
+
+    cleaned = joined.mapInArrow(cut, f"rest {dict(joined.dtypes)['rest']}, text string, shard long")
     own = {c: F.col("text") if c == "text" else F.length("text").cast(dict(docs.dtypes)[c]) if c == "n_chars" else F.col(f"rest.`{c}`") for c in columns}
-    return cleaned.select(*(column.alias(c) for c, column in own.items()))
+    return cleaned.select(*(column.alias(c) for c, column in own.items()), F.col("shard").alias("output_shard"))
+
+
+def mixed(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """The documents of :func:`in_shards`, without the shard."""
+    return in_shards(docs, seed).select(*(f"`{c}`" for c in docs.columns))

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from cohortlens.llm.bpe import default_vocabulary, vocabulary
 from cohortlens.llm.permutation import permute
@@ -40,19 +41,21 @@ def sequences(docs: DataFrame, vocabulary_path: str, length: int) -> DataFrame:
     """(part, place, first_doc, n_tokens, tokens): the sequences of every input partition.
 
     Every document is followed by the end token; the last sequence of a partition is
-    filled up with it.  ``first_doc`` is the document that a sequence starts in.
+    filled up with it.  ``first_doc`` is the document that a sequence starts in.  ``tokens``
+    is compressed, as it is stored and shuffled before the shards are written.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, kind = vocabulary(vocabulary_path), token_type(vocabulary_path)
         end = np.int32(words.special[END_TOKEN]).tobytes()
+        pack_record = ZstdCompressor(level=1).compress
         part, place = TaskContext.get().partitionId(), 0
         rest, rest_doc = np.empty(0, dtype=kind), None
 
         def rows(tokens: np.ndarray, first: list, filled: list[int]) -> pa.RecordBatch:
             n = len(first)
             return pa.RecordBatch.from_arrays(
-                [pa.array([part] * n, pa.int32()), pa.array(range(place, place + n), pa.int64()), pa.array(first, pa.int64()), pa.array(filled, pa.int32()), pa.array([t.tobytes() for t in tokens.reshape(n, length)], pa.binary())],
+                [pa.array([part] * n, pa.int32()), pa.array(range(place, place + n), pa.int64()), pa.array(first, pa.int64()), pa.array(filled, pa.int32()), pa.array([pack_record(t.tobytes()) for t in tokens.reshape(n, length)], pa.binary())],
                 ["part", "place", "first_doc", "n_tokens", "tokens"],
             )
 
@@ -95,8 +98,7 @@ def write_shards(docs: DataFrame, path: str | None = None, vocabulary_path: str
     def slot_of(place: pd.Series) -> pd.Series:
         return pd.Series(permute(place.to_numpy(), total, key))
 
-    # one small row per input partition, so sequences needn't move to meet it
-    placed = cut.join(F.broadcast(before), F.col("part") == F.col("of")).withColumn("slot", slot_of(F.col("before") + F.col("place")))
+    placed = cut.join(before, F.col("part") == F.col("of")).withColumn("slot", slot_of(F.col("before") + F.col("place")))
     shards = max(1, -(-total // per_shard))
     ranges = placed.select("slot", "first_doc", "n_tokens", "tokens").repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int"))
 
@@ -104,7 +106,7 @@ def write_shards(docs: DataFrame, path: str | None = None, vocabulary_path: str
         store, folder = fs.FileSystem.from_uri(path)
         store.create_dir(folder, recursive=True)
         out = shard = None
-        own = f"{TaskContext.get().taskAttemptId()}"
+        own, unpack_record = f"{TaskContext.get().taskAttemptId()}", ZstdDecompressor().decompress
 
         def close() -> None:
             out.close()
@@ -119,7 +121,7 @@ def write_shards(docs: DataFrame, path: str | None = None, vocabulary_path: str
                         close()
                     shard = slot // per_shard
                     out = store.open_output_stream(f"{folder}/.{shard:06d}.{own}")
-                data = record.as_buffer()
+                data = unpack_record(record.as_buffer())
                 out.write(data)
                 checks.append(crc32(data))
             stride = len(data)

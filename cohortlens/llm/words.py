@@ -111,7 +111,7 @@ def windows(hashes: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, n
     return joined[first], first
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``max_bytes`` of text, one row at least."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlens.llm import mixing, neighbors, quotes, ring, token_shards
+from cohortlens.llm import bpe, mixing, neighbors, quotes, ring, token_shards
 from cohortlens.llm.permutation import permute
 from tests.llm.rows import documents, empty, prose
 
@@ -51,6 +51,31 @@ def test_mix_respects_targets(spark, texts):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_report(docs).collect()))
 
 
+def test_mixed_texts_are_unbroken_runs_that_the_shards_drew(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD", 20)
+    texts = [" ".join(f"w{i}_{j}" for j in range(40 + 150 * (i % 7))) for i in range(60)]
+    rows = documents(spark, texts)
+    # one doc_id for two texts, and rows without one
+    docs = rows.withColumn("doc_id", F.when(F.col("doc_id") < 5, F.lit(None)).when(F.col("doc_id") < 9, F.lit(5)).otherwise(F.col("doc_id")).cast("long"))
+    got = mixing.in_shards(docs).collect()
+    whole = {r.text: r for r in docs.collect()}
+    used, words_of = Counter(), Counter()
+    for r in got:
+        source = next(text for text in whole if text.startswith(r.text.split("_")[0] + "_"))
+        assert r.text in source and whole[source].doc_id == r.doc_id
+        used.update(r.text.split())
+        words_of[r.output_shard, r.source] += len(r.text.split())
+    assert max(used.values()) <= 2
+    # brute force: the words of the blocks that each shard drew
+    counts = mixing.word_counts(docs.select(F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text"))).alias("doc_id"), "source", "text"))
+    plan = mixing.plan_sources(counts)
+    expected = Counter()
+    for d in mixing.draws(spark, plan, 7).collect():
+        source = plan[d.number]
+        expected[d.shard, source.name] += min(mixing.BLOCK, source.size - d.block * mixing.BLOCK)
+    assert words_of == expected and len({shard for shard, _ in expected}) > 3
+
+
 def test_targets_share_the_excess():
     assert mixing.targets([100, 100, 0], [3, 1, 2], 300, 2) == [200.0, 100.0, 0.0]
 
@@ -83,10 +108,14 @@ def test_token_shards_read_back_in_order(spark, tmp_path):
     assert len(every) == len(index)
     resumed = list(token_shards.read_sequences(path, 49, 3, length=32, per_shard=50))
     assert all((a == b).all() for a, b in zip(resumed, every[49:52])) and len(resumed) == 3
-    from cohortlens.llm.bpe import encode
-
-    n_tokens = sum(len(r.ids) + 1 for r in encode(documents(spark, texts)).collect())
-    assert sum(r.n_tokens for r in index.values()) == n_tokens
+    # brute force: every document's ids and an end token, cut where partitions and sequences end
+    end, ids = 49407, {r.doc_id: [*r.ids, 49407] for r in bpe.encode(documents(spark, texts)).collect()}
+    records = []
+    for part in documents(spark, texts).select("doc_id").rdd.glom().collect():
+        stream = [token for row in part for token in ids[row.doc_id]]
+        records += [stream[i : i + 32] + [end] * (32 - len(stream[i : i + 32])) for i in range(0, len(stream), 32)]
+    assert sorted(map(tuple, records)) == sorted(tuple(r.tolist()) for r in every)
+    assert sum(r.n_tokens for r in index.values()) == sum(map(len, ids.values()))
     assert token_shards.write_shards(documents(spark, []), str(tmp_path / "none")).count() == 0
 
 
