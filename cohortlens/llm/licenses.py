@@ -92,14 +92,23 @@ LICENSES = (
     ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e", ""),
     ("zpl", "zope", "zope public licen[cs]e", "1.1 2.0 2.1"),
 )
+#: Licences that are also named by their identifier alone, as in Apache-2.0.
+IDENTIFIED = ("apache", "bsd")
+#: Sentences that open the text of a licence, as (label, keyword, words).
+OPENINGS = (
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+)
 #: Short names that are also written in one word with their version, as in GPLv3.
 JOINED = ("agpl", "gpl", "lgpl")
 #: Words that grant a licence.
 GRANT = "(?:licen[cs]ed|released|distributed|available) under (?:the )?(?:terms of the )?"
 #: Confidence of a detection by priority, the most telling kind of rule first.
 SCORES = {1: 1.0, 2: 0.95, 3: 0.9, 4: 0.8}
-#: Every rule's text holds one of these: license, GPL, SPDX, CC0, Creative or CC BY.
-KEYWORDS = r"[LlGgSsCc](?i:icen[cs]e|pl|pdx|c0|reative|c[^0-9a-z]+by)"
+#: Every rule's text holds one of these: license, GPL, SPDX, CC0, Creative, CC BY, Apache, BSD, or a word or two of an opening.
+KEYWORDS = r"[LlGgSsCcAaBbRrPpUu](?i:icen[cs]e|pl|pdx|c0|reative|c[^0-9a-z]+by|pache|sd[^0-9a-z]|edistribution|ermission|nencumbered)"
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -117,6 +126,12 @@ def rules() -> list[tuple[int, int, str, str, str]]:
             words = version.replace(".", " ").replace("-", " ")
             loose = words.removesuffix(" 0") + ("(?: 0)?" if words.endswith(" 0") else "")
             found.append((1, f"{label}-{version}", "spdx", f"spdx licen[cs]e identifier {spelled} {words}"))
+            if label in IDENTIFIED:
+                found.append((2, f"{label}-{version}", keyword, f"{spelled} {words}(?: licen[cs]ed?)?(?! [0-9])"))
+            elif name.endswith(" licen[cs]e"):
+                found.append((2, f"{label}-{version}", keyword, f"{name.removesuffix(' licen[cs]e')} {words} licen[cs]e"))
+            if keyword == "commons":
+                found.append((2, f"{label}-{version}", "creativecommons", f"creativecommons org licen[cs]es {spelled.removeprefix('cc ')} {words}"))
             if "clause" in version:
                 found.append((2, f"{label}-{version}", keyword, f"(?:{GRANT})?(?:{words} {name}|{label} {words} licen[cs]e)"))
             else:
@@ -127,7 +142,8 @@ def rules() -> list[tuple[int, int, str, str, str]]:
                 found.append((4, label, word, name.removesuffix(keyword) + word))
         found.append((1, label, "spdx", f"spdx licen[cs]e identifier {spelled}"))
         found.append((3, label, keyword, f"{GRANT}{name}"))
-        found.append((4, label, keyword, name))
+        found.append((4, label, keyword, f"{name}d?" if name.endswith(" licen[cs]e") else name))
+    found += [(3, label, keyword, opening) for label, keyword, opening in OPENINGS]
     found = sorted(dict.fromkeys(found), key=lambda rule: rule[0])
     return [(number, priority, label, keyword, f"(?<= ){pattern}(?= )") for number, (priority, label, keyword, pattern) in enumerate(found)]
 

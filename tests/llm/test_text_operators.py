@@ -71,6 +71,14 @@ def test_license_base_phrases(spark, texts):
         ("licensed under CC-BY-NC-SA 4.0 or the Mozilla Public License 2.0", "cc-by,cc-by-nc-sa-4.0,mpl-2.0"),
         ("3-clause BSD license; Eclipse Public License", "bsd-3-clause,epl"),
         ("a license to fish", ""),
+        ("Apache 2.0 license", "apache-2.0"),
+        ("Released under Apache-2.0.", "apache-2.0"),
+        ("Apache 2.0.1 is a web server", ""),
+        ("The code is MIT licensed", "mit"),
+        ("BSD-3-Clause", "bsd-3-clause"),
+        ("see https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa-4.0"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted", "bsd"),
         ("Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa-4.0"),
         ("Written by us. Creative Commons Attribution-ShareAlike 3.0", "cc-by-sa-3.0"),
         ("under a Creative Commons Attribution License", "cc-by"),
