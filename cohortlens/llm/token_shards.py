@@ -59,7 +59,7 @@ def sequences(docs: DataFrame, vocabulary_path: str, length: int) -> DataFrame:
                 ["part", "place", "first_doc", "n_tokens", "tokens"],
             )
 
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, max_bytes=1 << 20):
             ids = [i + end for i in words.encode([text or "" for text in batch.column("text").to_pylist()])]
             stops = len(rest) + np.cumsum([len(i) // 4 for i in ids])
             stream = np.concatenate([rest, np.frombuffer(b"".join(ids), dtype=np.int32).astype(kind)])
@@ -98,7 +98,8 @@ def write_shards(docs: DataFrame, path: str | None = None, vocabulary_path: str
     def slot_of(place: pd.Series) -> pd.Series:
         return pd.Series(permute(place.to_numpy(), total, key))
 
-    placed = cut.join(before, F.col("part") == F.col("of")).withColumn("slot", slot_of(F.col("before") + F.col("place")))
+    # one small row per input task, far fewer than the tasks' own descriptions; joined without moving the sequences
+    placed = cut.join(F.broadcast(before), F.col("part") == F.col("of")).withColumn("slot", slot_of(F.col("before") + F.col("place")))
     shards = max(1, -(-total // per_shard))
     ranges = placed.select("slot", "first_doc", "n_tokens", "tokens").repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int"))
 
