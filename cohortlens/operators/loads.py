@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_date
@@ -70,3 +70,14 @@ def reconcile_load_counts(raw: DataFrame, load_log: DataFrame) -> DataFrame:
         rows_present.alias("rows_present"),
         F.when(F.col("rows_loaded").isNotNull(), F.col("rows_loaded") == rows_present).alias("matches"),
     )
+
+
+def repeated_loads(raw: DataFrame, load_log: DataFrame) -> DataFrame:
+    """``load_batch, file_name, rows``: finished loads of files that another load holds more completely.
+
+    Of a file's finished loads the one with the most rows stays, then the earliest.
+    """
+    done = load_log.where("status = 'done'").select("load_batch", "file_name", "started_at")
+    counts = done.join(raw.groupBy("load_batch").agg(F.count("*").alias("n")), "load_batch", "left").withColumn("rows", F.coalesce("n", F.lit(0)))
+    best = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("rows"), "started_at", "load_batch"))
+    return counts.withColumn("place", best).where("place > 1").select("load_batch", "file_name", "rows")

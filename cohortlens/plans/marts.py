@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.dates import utc_date
-from cohortlens.operators import activity, cleaning, engagement, growth, retention, value
+from cohortlens.operators import activity, cleaning, engagement, growth, journeys, loads, retention, value
+from cohortlens.operators.quality import check_not_null, check_unique
 from cohortlens.operators.staging import FACT_COLUMNS, calendar, stage_events, stage_users
 from cohortlens.sources.storage import new_run_dir
-from cohortlens.sources.tables import read_miles_events
+from cohortlens.sources.tables import read_load_log, read_miles_events
 from cohortlens.sources.versions import current_version, read_version, write_version
 
 log = logging.getLogger(__name__)
@@ -73,6 +74,43 @@ def build_user_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_version(spark, path)
 
 
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each member, to see which lead to earning or redeeming."""
+    return journeys.user_sessions(read_miles_events(spark, tables_dir))
+
+
+def member_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored monthly miles statements of all members."""
+    path = new_run_dir(spark, "member_statements")
+    write_version(journeys.member_statements(cleaning.clean_events(cleaning.clean_values(read_miles_events(spark, tables_dir)))), path)
+    return read_version(spark, path)
+
+
+def build_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the countries of each member over time; the declared tests of user ids run on the current rows."""
+    path = new_run_dir(spark, "build_user_history")
+    write_version(journeys.user_history(cleaning.clean_events(cleaning.clean_values(read_miles_events(spark, tables_dir)))), path)
+    history = read_version(spark, path)
+    current = history.where("is_current")
+    if not (check_unique(current, "user_id").isEmpty() and check_not_null(current, "user_id").isEmpty()):
+        raise BuildError("a member has several current rows, or a row has no member")
+    return history
+
+
+def undo_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table without the second loads of files, which are recorded; the published fact follows it.
+
+    The result depends on the given tables only, so a run after a stop ends the same.
+    """
+    raw, path = read_miles_events(spark, tables_dir), new_run_dir(spark, "undo_double_loads")
+    write_version(loads.repeated_loads(raw, read_load_log(spark, tables_dir)), f"{path}/withdrawn")
+    withdrawn = read_version(spark, f"{path}/withdrawn").select("load_batch")
+    write_version(raw.join(withdrawn, "load_batch", "left_anti").select(*raw.columns), f"{path}/events")
+    repaired = read_version(spark, f"{path}/events")
+    publish_event_fact(repaired, f"{path}/build_event_fact")
+    return repaired
+
+
 def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole published event fact as stored, where every ad-hoc analysis starts."""
     return build_event_fact(spark, tables_dir)
