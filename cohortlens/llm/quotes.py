@@ -1,9 +1,11 @@
 """Conversations rebuilt from the passages that replies quote.
 
-Messages quote earlier ones with ">" at the start of a line, once for each level.  A
-quoted line is hashed without its marks, case, spacing and punctuation and looked up
-among the lines that earlier messages wrote themselves.  The message that holds most of
-what a reply quotes is its parent; parents lead to the first message of a conversation.
+Messages quote earlier ones with ">" at the start of a line, once for each level.  Mail
+programs wrap quoted text anew, so adjacent lines of one level are joined to a passage
+again.  Its sentences are hashed without case, spacing and punctuation and looked up among
+the sentences that earlier messages wrote themselves.  Single lines are looked up too, for
+quotes that take a few lines out of a list.  The message that holds most of what a reply
+quotes is its parent; parents lead to the first message of a conversation.
 
 Everything runs as Spark SQL expressions, joins and windows.
 """
@@ -17,7 +19,10 @@ from cohortlens.llm.staging import staged
 
 #: Quotation marks at the start of a line, with the blanks between them.
 _MARKS = r"^(?:[ \t]*>)*"
-#: Time spans that a frequent line's history is split into, so that no task holds all of it.
+#: Where a sentence ends: after its mark and a blank, or after a full-width mark.
+_SENTENCE_END = r"(?<=[.!?][\"')\]]?)\s+|(?<=[。！？])"
+_RESULTS = ("conversation_id", "depth", "parent_id")
+#: Time spans that a frequent sentence's history is split into, so that no task holds all of it.
 SPANS = 1024
 
 
@@ -30,6 +35,27 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(text, "\r?\n"), line)
 
 
+def _passages(lines: Column) -> Column:
+    """``lines`` with adjacent ones of the same level joined; blank lines part passages."""
+    nothing = F.struct(F.lit(-1).alias("level"), F.lit("").alias("body"))
+    filled = lambda x: F.trim(x.body) != ""
+    goes_on = lambda x, last: (x.level == last.level) & filled(x) & filled(last)
+    # bodies hold no line breaks, so these can part the passages
+    piece = lambda x, last: F.when(goes_on(x, last), F.concat(F.lit(" "), x.body)).otherwise(F.concat(F.lit("\n"), x.level.cast("string"), F.lit(" "), x.body))
+    flow = F.array_join(F.zip_with(lines, F.concat(F.array(nothing), lines), piece), "")
+    level = lambda x: F.substring_index(x, " ", 1)
+    whole = lambda x: F.struct(level(x).cast("int").alias("level"), F.substr(x, F.length(level(x)) + 2).alias("body"))
+    return F.transform(F.filter(F.split(flow, "\n"), lambda x: x != ""), whole)
+
+
+def _units(text: Column) -> Column:
+    """What a text can be recognised by, as distinct (level, body): its sentences and its lines, in plain letters."""
+    lines = _lines(text)
+    parts = lambda x: F.transform(F.split(x.body, _SENTENCE_END), lambda body: F.struct(x.level.alias("level"), body.alias("body")))
+    plain = lambda x: F.struct(x.level.alias("level"), F.regexp_replace(F.lower(x.body), r"[\s\p{Punct}]+", "").alias("body"))
+    return F.array_distinct(F.transform(F.concat(F.flatten(F.transform(_passages(lines), parts)), lines), plain))
+
+
 def without_quotes(text: Column) -> Column:
     """A text's own lines, without blank ones at its ends."""
     return F.regexp_replace(F.array_join(F.transform(F.filter(_lines(text), lambda x: x.level == 0), lambda x: x.body), "\n"), r"\A\s+|\s+\z", "")
@@ -38,15 +64,14 @@ def without_quotes(text: Column) -> Column:
 def parents(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id) of every message that quotes an earlier one.
 
-    A quoted line counts for the latest earlier message that wrote it.  The least
+    A quoted sentence or line counts for the latest earlier message that wrote it.  The least
     quotation level with any match decides, then the number of characters matched, then
     the later message.
     """
-    lines = messages.select("message_id", "sent", F.explode(_lines(F.col("text"))).alias("line"))
-    plain = F.regexp_replace(F.lower("line.body"), r"[\s\p{Punct}]+", " ")
+    units = messages.select("message_id", "sent", F.explode(_units(F.col("text"))).alias("unit"))
     hashed = staged(
-        lines.select("message_id", "sent", F.col("line.level").alias("level"), F.xxhash64(F.trim(plain)).alias("digest"), F.length(F.trim(plain)).alias("chars")).filter("chars > 0"),
-        "quoted-lines",
+        units.select("message_id", "sent", "unit.level", F.xxhash64("unit.body").alias("digest"), F.length("unit.body").alias("chars")).filter("chars > 0"),
+        "quoted-passages",
     )
     quoted = hashed.filter("level > 0").select("digest").distinct()
     ends = hashed.agg(F.min("sent").alias("first"), F.max("sent").alias("last")).first()
@@ -75,9 +100,11 @@ def conversations(messages: DataFrame) -> DataFrame:
     message), parent_id (null for the first) and depth (replies from the first).  Order
     by conversation_id, depth and sent to read a conversation.  Messages whose quotes
     match no earlier one start their own.  Null texts stay null; rows without an id or
-    time link to nothing, and repeated rows count once.
+    time link to nothing, and repeated rows count once.  The result's own columns replace
+    columns of ``messages`` with the same names.
     """
-    rows = messages.dropDuplicates(["message_id", "sent", "text"])
+    rest = [c for c in messages.columns if c.lower() not in _RESULTS]
+    rows = messages.dropDuplicates(["message_id", "sent", "text"]).select("message_id", "sent", "text", F.struct(*(F.col(f"`{c}`") for c in rest)).alias("message"))
     replies = parents(rows.filter("message_id is not null and sent is not null and text is not null"))
     steps = staged(replies.select(F.col("message_id").alias("node"), F.col("parent_id").alias("up"), F.lit(1).alias("depth"), "parent_id"), "replies")
     while True:
@@ -89,6 +116,6 @@ def conversations(messages: DataFrame) -> DataFrame:
         steps = staged(moved, "replies")
         if steps.filter("moved").isEmpty():
             break
-    found = rows.join(steps.drop("moved"), F.col("message_id") == F.col("node"), "left")
-    own = [F.col(c) if c != "text" else without_quotes(F.col("text")).alias("text") for c in messages.columns]
-    return found.select(F.coalesce("up", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "parent_id", *own)
+    found = rows.withColumnRenamed("message_id", "id").join(steps, F.col("id") == F.col("node"), "left")
+    own = [F.col(f"message.`{c}`") if c != "text" else without_quotes(F.col("text")).alias("text") for c in rest]
+    return found.select(F.coalesce("up", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "parent_id", *own)

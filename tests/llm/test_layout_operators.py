@@ -1,5 +1,6 @@
 """Neighbours, mixing, shards and conversations."""
 
+import random
 import re
 from collections import Counter
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe, mixing, neighbors, quotes, ring, token_shards
 from cohortlens.llm.permutation import permute
-from tests.llm.rows import documents, empty, prose
+from tests.llm.rows import WORDS, documents, empty, prose
 
 
 def test_permutation_is_one_to_one():
@@ -146,3 +147,48 @@ def test_replies_link_to_what_they_quote(spark):
         9: (9, 0, None, ""),
     }
     assert quotes.conversations(rows.limit(0)).count() == 0
+
+
+def test_rewrapped_quotes_find_their_message(spark):
+    # an invented exchange: quotes wrapped at other widths, lines taken from a list, and columns named like the result's
+    first = "The harbour train leaves at nine. Please bring the blue folder, the long\nmap and both keys! We meet\nat the gate.\n\nrope\nlamp\nspare batteries"
+    mail = [
+        (1, 10, first, 7),
+        (2, 20, "Something else entirely. It has two sentences.", 7),
+        (3, 30, "> The harbour train leaves\n> at nine. Please bring the blue folder,\n> the long map and\n> both keys!\nI have them.", 7),
+        (4, 40, "> rope\n> lamp\nNo lamp here.", 7),
+        (5, 50, ">> Please bring the blue\n>> folder, the long map and both keys!\n> I have\n> them.\nGood.", 7),
+    ]
+    rows = spark.createDataFrame(mail, "message_id long, sent long, text string, parent_id int").withColumns({"depth": F.lit("x"), "up": F.lit("y")})
+    got = quotes.conversations(rows)
+    assert got.columns == ["conversation_id", "depth", "parent_id", "message_id", "sent", "text", "up"]
+    assert {r.message_id: (r.conversation_id, r.depth, r.parent_id, r.up) for r in got.collect()} == {
+        1: (1, 0, None, "y"), 2: (2, 0, None, "y"), 3: (1, 1, 1, "y"), 4: (1, 1, 1, "y"), 5: (1, 2, 3, "y")
+    }
+
+
+def plain_parents(mail):
+    """The latest earlier message that wrote most of the least deeply quoted text, looked up one pair at a time."""
+    plain = lambda text: re.sub(r"[\s!-/:-@\[-`{-~]+", "", text.lower())
+    found = {}
+    for n, _, text in mail:
+        votes = Counter()
+        for line in {x for x in text.split("\n") if x.startswith(">")}:
+            marks = len(line) - len(line.lstrip(">"))
+            owners = [(sent, m) for m, sent, other in mail if m < n and plain(line) in {plain(x) for x in other.split("\n") if not x.startswith(">")}]
+            if owners and plain(line):
+                votes[-marks, max(owners)] += len(plain(line))
+        if votes:
+            found[n] = max((level, chars, owner) for (level, owner), chars in votes.items())[2][1]
+    return found
+
+
+def test_parents_match_plain_python(spark):
+    # made-up messages of one-line sentences, a few of which many messages write
+    draw, mail = random.Random(5), []
+    for n in range(1, 120):
+        own = [f"{WORDS[draw.randrange(12)]} {WORDS[draw.randrange(64)]}." for _ in range(3)]
+        quoted = [">" + x for x in (draw.choice(mail)[2].split("\n") if n > 1 else [])]
+        mail.append((n, n, "\n\n".join(dict.fromkeys([x for x in quoted if x != ">"] + own))))
+    got = {r.message_id: r.parent_id for r in quotes.parents(spark.createDataFrame(mail, "message_id long, sent long, text string")).collect()}
+    assert got == plain_parents(mail)
