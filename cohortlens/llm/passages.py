@@ -7,8 +7,10 @@ is first looked up by its anchor, the few words in it with the smallest hash: eq
 have equal anchors, and neighbouring windows mostly have the same one.  Only windows whose
 anchor stands in several documents are compared themselves.
 
-Lines that are too short for a window are compared whole.  A few words can be the same by
-chance, so such a line counts as repeated only if many documents hold it.
+Lines that are too short for a window can be compared whole.  A few words can be the same
+by chance, so such a line counts as repeated only if many documents hold it.  This is left
+to the caller to ask for, since it also cuts headers, footers and licence notices out of
+documents that repeat nothing else.
 
 The document with the smallest doc_id keeps a repeated passage, at its first place; every
 later occurrence is removed, and the places removed are reported as offsets in the
@@ -107,7 +109,7 @@ def _later(found: DataFrame, least: Column | int = 2) -> DataFrame:
     return found.join(held.drop("n"), same)
 
 
-def repeated_parts(docs: DataFrame, dealt: DataFrame, min_words: int, common: int) -> DataFrame:
+def repeated_parts(docs: DataFrame, dealt: DataFrame, min_words: int, common: int | None) -> DataFrame:
     """(doc_id, digest) of every window, and every line of ``common`` documents, that a document with a smaller doc_id holds too.
 
     ``dealt`` has the same documents as text, doc_id and rest.
@@ -119,8 +121,11 @@ def repeated_parts(docs: DataFrame, dealt: DataFrame, min_words: int, common: in
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             windows = Windows.of(Texts.of(batch.column("text"), lower=True), min_words)
-            lines, first, _ = windows.lines()
-            for digests, rows, is_line in (windows.anchors(), windows.rows, False), (lines, windows.row_of[first], True):
+            found = [(windows.anchors(), windows.rows, False)]
+            if common:
+                lines, first, _ = windows.lines()
+                found.append((lines, windows.row_of[first], True))
+            for digests, rows, is_line in found:
                 _, once = np.unique(windows.keys(digests, rows), return_index=True)
                 flags = pa.array(np.full(len(once), is_line))
                 yield pa.RecordBatch.from_arrays([*rows_of(batch, rows[once], digests[once]), flags], ["doc_id", "digest", "is_line"])
@@ -136,7 +141,7 @@ def repeated_parts(docs: DataFrame, dealt: DataFrame, min_words: int, common: in
 
     known = docs.filter("doc_id is not null").select("doc_id", "text")
     parts = staged(known.mapInArrow(candidates, "doc_id long, digest long, is_line boolean"), "passage-candidates")
-    marked = _later(parts, F.when(F.col("is_line"), common).otherwise(2))
+    marked = _later(parts, F.when(F.col("is_line"), common or 0).otherwise(2))
     shared = _by_document(marked.filter("not is_line"), "shared")
     # rest goes along so that the documents are shuffled once for this join and the one that cuts them
     near = dealt.join(shared, F.col("doc_id") == F.col("of"), "left").select("text", "doc_id", "shared", "rest")
@@ -145,16 +150,17 @@ def repeated_parts(docs: DataFrame, dealt: DataFrame, min_words: int, common: in
     return found.filter("doc_id > keeper").select("doc_id", "digest")
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 25, common: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 25, common: int | None = None) -> DataFrame:
     """``docs`` with every repeated passage kept in one place only.
 
-    A passage is a run of ``min_words`` words or more that another place holds too, or a
-    shorter line, of ``LINE_WORDS`` words at least, that ``common`` documents hold.
+    A passage is a run of ``min_words`` words or more that another place holds too.  With
+    ``common``, it is also a shorter line, of ``LINE_WORDS`` words at least, that as many
+    documents hold.
 
     ``text`` loses the later occurrences; ``removed`` lists their (start, end) in
     characters of the original text and ``words_removed`` counts their words.  All
     other columns and all rows stay, also those whose text becomes empty.  Texts that
-    are null or shorter than ``LINE_WORDS`` words are left alone, and so are rows
+    are null or hold no passage are left alone, and so are rows
     without a doc_id except for repeats within themselves.  Columns of ``docs`` named
     removed or words_removed are replaced.
     """

@@ -180,11 +180,12 @@ def test_short_lines_go_once_many_documents_hold_them(spark):
     # made-up page footers: one that 20 documents hold, one that 19 hold, and one too short to tell from chance
     common, rare, short = "All rights stay with us", "Tell a friend about this page", "See you soon"
     texts = [f"{prose(i, 3)}\n{common.upper() if i % 2 else common}\n{rare if i else common}\n{short}" for i in range(20)]
-    got = by_id(passages.remove_repeats(documents(spark, texts).withColumn("removed", F.lit(0))))
+    got = by_id(passages.remove_repeats(documents(spark, texts).withColumn("removed", F.lit(0)), common=20))
     assert got[1].text == texts[0]
     for i in range(1, 20):
         assert got[i + 1].text == f"{prose(i, 3)}\n{rare}\n{short}" and got[i + 1].words_removed == 5
-    assert all(r.text == texts[i - 1] for i, r in by_id(passages.remove_repeats(documents(spark, texts), common=21)).items())
+    for common in (None, 21):
+        assert all(r.text == texts[i - 1] for i, r in by_id(passages.remove_repeats(documents(spark, texts), common=common)).items())
 
 
 def plain_repeats(texts, size):
