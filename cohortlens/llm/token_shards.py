@@ -48,7 +48,7 @@ def sequences(docs: DataFrame, vocabulary_path: str, length: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, kind = vocabulary(vocabulary_path), token_type(vocabulary_path)
         end = np.int32(words.special[END_TOKEN]).tobytes()
-        pack_record = ZstdCompressor(level=1).compress
+        pack_record = ZstdCompressor(level=6).compress
         part, place = TaskContext.get().partitionId(), 0
         rest, rest_doc = np.empty(0, dtype=kind), None
 
