@@ -52,7 +52,8 @@ def stamp_batches(
     file with its batch id (files of ``files`` without any line count zero).
     """
     batches = file_batches(files, first_batch)
-    good = good_lines(checked).join(batches, "file_name").select(
+    # one row per file: sent to the lines, so a large file's lines stay with many tasks
+    good = good_lines(checked).join(F.broadcast(batches), "file_name").select(
         *EVENT_COLUMNS, "file_name", "line_no", "load_batch", F.lit(loaded_at).cast("timestamp").alias("loaded_at")
     )
     bad = bad_lines(checked)

@@ -61,18 +61,19 @@ def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def create_event_table(raw: DataFrame, load_log: DataFrame, path: str) -> None:
     """Store a raw event table and its load log as a managed table at ``path``.
 
-    ``path/rows`` has one ``load_batch=<id>`` folder per load attempt, so a load adds
-    folders and never touches the rows of others.  Use it once to convert a raw table
-    whose files lie in one folder.
+    ``path/rows`` has one ``first_batch=<id>`` folder per run of the loader, named after the
+    run's lowest new batch id, so a run adds a folder and never touches the rows of others.
+    The number of folders doesn't grow with the number of files loaded.  Use it once to
+    convert a raw table; its rows go to ``first_batch=0``.
     """
-    publish(raw, f"{path}/rows", partition_by="load_batch")
+    publish(raw, f"{path}/rows/first_batch=0")
     publish(load_log.select(*LOAD_LOG_SCHEMA.fieldNames()), f"{path}/log")
 
 
 def _rows(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(RAW_EVENT_SCHEMA).parquet(f"{path}/rows")
-    if any("/load_batch=" not in file for file in rows.inputFiles()):
-        raise ValueError(f"{path}/rows has files outside load_batch folders; convert it with create_event_table")
+    if any("/first_batch=" not in file for file in rows.inputFiles()):
+        raise ValueError(f"{path}/rows has files outside first_batch folders; convert it with create_event_table")
     return rows.select(*RAW_EVENT_SCHEMA.fieldNames())
 
 
@@ -90,14 +91,15 @@ def load_attempts(spark: SparkSession, path: str) -> DataFrame:
 def finished_events(spark: SparkSession, path: str) -> DataFrame:
     """Raw rows of the managed table at ``path`` without those that stopped attempts left."""
     stopped = load_attempts(spark, path).where("status != 'done'").select("load_batch")
-    return _rows(spark, path).join(stopped, "load_batch", "left_anti").select(*RAW_EVENT_SCHEMA.fieldNames())
+    # a few ids: sent to the rows, which stay where they are
+    return _rows(spark, path).join(F.broadcast(stopped), "load_batch", "left_anti").select(*RAW_EVENT_SCHEMA.fieldNames())
 
 
 def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
     """Bad lines of all loads into the managed table at ``path``: file_name, line_no, line, reason and load_batch."""
     schema = "file_name string, line_no long, line string, reason string, load_batch long"
     try:
-        return spark.read.schema(schema).parquet(f"{path}/quarantine")
+        return spark.read.schema(schema).parquet(f"{path}/quarantine").drop("first_batch")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -121,7 +123,7 @@ def load_waiting_files(spark: SparkSession, lines: DataFrame, path: str, started
     highest = known.agg(F.coalesce(F.max("load_batch"), F.lit(0)).alias("base")).first()["base"]
     publish(waiting, f"{run}/waiting")
     waiting = read_table(spark, f"{run}/waiting")
-    publish(check_event_lines(lines.join(waiting, "file_name", "left_semi")), f"{run}/checked")
+    publish(check_event_lines(lines.join(F.broadcast(waiting), "file_name", "left_semi")), f"{run}/checked")
     checked = read_table(spark, f"{run}/checked")
     good, bad, report = loading.stamp_batches(checked, waiting, highest, started_at)
     publish(report, f"{run}/report")
@@ -139,8 +141,10 @@ def load_waiting_files(spark: SparkSession, lines: DataFrame, path: str, started
         report.select(*(entry[name].alias(name) for name in LOAD_LOG_SCHEMA.fieldNames())).write.mode("append").parquet(f"{path}/log")
 
     log("running", None, F.lit(None))
-    replace_partitions(good.select(*RAW_EVENT_SCHEMA.fieldNames()), f"{path}/rows", "load_batch")
-    replace_partitions(bad.join(report.select("file_name", "load_batch"), "file_name"), f"{path}/quarantine", "load_batch")
+    first_batch = F.lit(highest + 1).alias("first_batch")
+    replace_partitions(good.select(*RAW_EVENT_SCHEMA.fieldNames(), first_batch), f"{path}/rows", "first_batch")
+    bad = bad.join(F.broadcast(report.select("file_name", "load_batch")), "file_name")
+    replace_partitions(bad.select("*", first_batch), f"{path}/quarantine", "first_batch")
     log("done", dt.datetime.now(dt.timezone.utc), F.col("good_lines"))
     return report, checked
 

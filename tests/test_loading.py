@@ -110,7 +110,8 @@ def test_loads_of_two_days_and_a_restart_keep_every_row_once(spark, small_dir, t
     load_jobs.create_event_table(raw, log, path)
     done = log.where("status = 'done'").select("load_batch")
     kept = raw.join(done, "load_batch", "left_semi").count()
-    old = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rows/load_batch=*/*.parquet")}
+    old = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rows/first_batch=*/*.parquet")}
+    assert old
     names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
     first = lines.where(F.col("file_name").isin(names[::2]))
     good = lambda part: parse_event_lines(part)[0].count()
