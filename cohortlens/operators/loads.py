@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_date
 from cohortlens.sources.tables import EVENT_COLUMNS
+from cohortlens.tuning import partitions_for
 
 
 def duplicate_events(raw: DataFrame) -> DataFrame:
@@ -24,8 +25,12 @@ def duplicate_events(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_events(raw: DataFrame) -> DataFrame:
-    """One row per distinct event with its copy count and earliest ``loaded_at``."""
-    return raw.groupBy(*EVENT_COLUMNS).agg(
+    """One row per distinct event with its copy count and earliest ``loaded_at``.
+
+    Few events repeat, so rows are shuffled first and then grouped once, in tasks of bounded size.
+    """
+    dealt = raw.repartition(partitions_for(raw), "user_id", "event_time")
+    return dealt.groupBy(*EVENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.min("loaded_at").alias("first_loaded_at")
     )
 

@@ -10,11 +10,24 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import DataFrame
+
 MB = 1024 * 1024
 
 # Target bytes of input per scan split and per shuffle partition.
 SCAN_SPLIT_BYTES = 256 * MB
 SHUFFLE_PARTITION_BYTES = 256 * MB
+# Most rows, on average, that one task sorts or groups when whole event rows are shuffled.
+ROWS_PER_TASK = 1_000_000
+
+
+def partitions_for(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Number of shuffle partitions that keeps a task's rows, and so its memory, the same at every table size.
+
+    Adaptive execution sizes partitions by compressed bytes, and event rows take many times
+    that in memory.  Counting a stored table reads only its files' footers.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / rows_per_task))
 
 
 def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:

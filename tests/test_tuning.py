@@ -1,5 +1,11 @@
 """Settings sized to the data."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from cohortlens import tuning
+from cohortlens.operators import loads
+from cohortlens.sources.tables import read_miles_events
 from cohortlens.tuning import MB, scale_settings
 
 
@@ -21,3 +27,18 @@ def test_settings_apply_to_a_session(spark):
             assert spark.conf.get(key) == conf[key]
         finally:
             spark.conf.set(key, old)
+
+
+JOBS = [
+    loads.dedupe_events,
+]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_tasks_of_whole_event_rows_stay_small(spark, small_dir, monkeypatch, job):
+    raw = read_miles_events(spark, small_dir)
+    monkeypatch.setattr(tuning.partitions_for, "__defaults__", (100,))
+    out = job(raw)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > raw.count() / 200
+    assert out._jdf.queryExecution().executedPlan().toString().count("partitioning(") == 1
