@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_date
 from cohortlens.operators.staging import DEFAULT_START, calendar_end
+from cohortlens.tuning import partitions_for
 
 
 def user_event_summary(fact: DataFrame) -> DataFrame:
@@ -60,10 +61,13 @@ def inactivity_gaps(fact: DataFrame, min_days: int = 7) -> DataFrame:
 
 
 def event_timeline(fact: DataFrame) -> DataFrame:
-    """Every event as ``user_id, event_date, event_type`` in member and date order (nulls first)."""
-    return fact.select("user_id", "event_date", "event_type").orderBy(
-        F.col("user_id").asc_nulls_first(), F.col("event_date").asc_nulls_first()
-    )
+    """Every event as ``user_id, event_date, event_type`` in member and date order (nulls first).
+
+    Each task sorts one range of members and dates, and ranges follow each other in order.
+    """
+    order = [F.col("user_id").asc_nulls_first(), F.col("event_date").asc_nulls_first()]
+    rows = fact.select("user_id", "event_date", "event_type")
+    return rows.repartitionByRange(partitions_for(fact), *order).sortWithinPartitions(*order)
 
 
 def last_active_asof(
