@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.events import ACCEPTED_EVENT_TYPES
 from cohortlens.sources.tables import EVENT_COLUMNS
+from cohortlens.tuning import partitions_for
 
 PLATFORMS = ("iOS", "Android", "web")
 COUNTRY_CODES = {"SINGAPORE": "SG", "MALAYSIA": "MY"}
@@ -57,8 +58,12 @@ def clean_values(raw: DataFrame) -> DataFrame:
 
 
 def clean_events(cleaned: DataFrame) -> DataFrame:
-    """One row per distinct usable event of :func:`clean_values`, nulls equal to nulls."""
-    return cleaned.where("reason IS NULL").select(*EVENT_COLUMNS).distinct()
+    """One row per distinct usable event of :func:`clean_values`, nulls equal to nulls.
+
+    Few events repeat, so rows are shuffled first and then compared once, in tasks of bounded size.
+    """
+    usable = cleaned.where("reason IS NULL").select(*EVENT_COLUMNS)
+    return usable.repartition(partitions_for(cleaned), "user_id", "event_time").distinct()
 
 
 def set_aside(cleaned: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import tuning
-from cohortlens.operators import explore, loads
+from cohortlens.operators import cleaning, explore, loads
 from cohortlens.operators.staging import stage_events
 from cohortlens.sources.tables import read_miles_events
 from cohortlens.tuning import MB, scale_settings
@@ -33,6 +33,7 @@ def test_settings_apply_to_a_session(spark):
 JOBS = [
     loads.dedupe_events,
     lambda raw: explore.event_timeline(stage_events(raw)),
+    lambda raw: cleaning.clean_events(cleaning.clean_values(raw)),
 ]
 
 
