@@ -32,7 +32,8 @@ def read_batch_file_lines(spark: SparkSession, path: str) -> DataFrame:
     placed = read_table(spark, stored)
     splits = placed.groupBy("file", "split").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
     before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
-    numbered = placed.join(splits.withColumn("before", before), ["file", "split"])
+    # one row per split: sent to the lines, so no task gathers the lines of several splits
+    numbered = placed.join(F.broadcast(splits.withColumn("before", before)), ["file", "split"])
     return numbered.select(
         F.element_at(F.split("file", "/"), -1).alias("file_name"), (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "line"
     )
