@@ -11,6 +11,9 @@ from cohortlens.functions.dates import utc_date
 from cohortlens.operators.staging import DEFAULT_START, calendar_end
 from cohortlens.tuning import partitions_for
 
+# Event rows whose members one task looks up for every day; each member makes a row per day.
+LOOKUP_ROWS_PER_TASK = 250_000
+
 
 def user_event_summary(fact: DataFrame) -> DataFrame:
     """Per member and event type: rows, miles, distinct categories, first and last event time."""
@@ -79,10 +82,12 @@ def last_active_asof(
     with next active date ``n`` is the answer for every ``d`` in
     ``[a + 2, n + 1]`` (or up to the spine's end when there is no ``n``).  Each
     active date expands to its clipped range with ``sequence``, so the work is
-    linear in the output, which holds one row per member and spine day.
+    linear in the output, which holds one row per member and spine day.  Members are dealt
+    to tasks by the size of ``fact``: their few active days would fit a handful of tasks,
+    which would then make all rows of the output.
     """
     end = end or calendar_end()
-    days = _distinct_days(fact)
+    days = _distinct_days(fact).repartition(partitions_for(fact, LOOKUP_ROWS_PER_TASK), "user_id")
     nxt = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
     lo = F.greatest(F.date_add("event_date", 2), F.lit(start))
     hi = F.least(F.coalesce(F.date_add(nxt, 1), F.lit(end)), F.lit(end))

@@ -45,3 +45,12 @@ def test_tasks_of_whole_event_rows_stay_small(spark, small_dir, monkeypatch, job
     sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > raw.count() / 200
     assert out._jdf.queryExecution().executedPlan().toString().count("partitioning(") == 1
+
+
+def test_daily_lookup_makes_its_rows_in_many_tasks(spark, small_dir, monkeypatch):
+    raw = read_miles_events(spark, small_dir)
+    monkeypatch.setattr(explore, "LOOKUP_ROWS_PER_TASK", 100)
+    out = explore.last_active_asof(stage_events(raw), spark)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > raw.count() / 200
+    assert max(sizes) < sum(sizes) / 8
