@@ -9,16 +9,14 @@ date per member), never raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cohortlens.functions.dates import utc_date, utc_hour
 from cohortlens.functions.events import ACCEPTED_EVENT_TYPES, PRIMARY_EVENT_TYPES, is_primary
 from cohortlens.operators.activity import trailing_counts
 from cohortlens.operators.growth import churn_and_ratio
 from cohortlens.sources.tables import RAW_EVENT_SCHEMA
-from cohortlens.streaming import member_state
 from cohortlens.streaming.sinks import batch_writer, read_batches, read_latest, run_query
 
 
@@ -133,24 +131,41 @@ def read_quality_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---------------------------------------------------------------- growth accounting
 
-_STATUS_OUT = "calendar_date date, user_status string, delta long"
-_STATUS_STATE = "days array<int>"
+
+def _status_changes(days: Column, delta: int) -> Column:
+    """The status of each of a member's sorted active days, each counted ``delta`` times."""
+    previous = F.slice(F.concat(F.array(F.lit(None).cast("int")), days), 1, F.size(days))
+
+    def change(day: Column, before: Column) -> Column:
+        status = F.when(before.isNull(), "new").when(day - before == 1, "retained").otherwise("resurrected")
+        return F.struct(F.date_from_unix_date(day).alias("calendar_date"), status.alias("user_status"), F.lit(delta).cast("long").alias("delta"))
+
+    return F.zip_with(days, previous, change)
 
 
 def run_growth_daily(spark: SparkSession, landing: str, checkpoint: str, sink: str, trigger: dict | None = None, max_files: int | None = None) -> None:
     """Maintain daily growth accounting with each member's active days as state.
 
     Primary-action rows are reduced to one per ``(user_id, day)``, so an account's
-    many rows never reach a single task; a pandas state
-    function per member merges new days and emits status deltas, which the
-    sink appends per micro-batch.
+    many rows never reach a single task.  The state holds each member's days with the time of
+    the micro-batch that brought them.  A new day may change the status of the next later one
+    (say from resurrected to retained), so a member with new days gives up the statuses it had
+    without them and takes those it has now.  The sink gets the sums of these changes.
     """
     rows = _valid(read_raw_stream(spark, landing, max_files)).where(is_primary("event_type"))
     days = rows.select("user_id", F.unix_date(utc_date("event_time")).alias("day")).dropDuplicates(["user_id", "day"])
-    deltas = days.groupBy("user_id").applyInPandasWithState(
-        member_state.merge_member_days, _STATUS_OUT, _STATUS_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_query(deltas.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), checkpoint, trigger)
+    # in a stream, the current time is that of the micro-batch, also when it is replayed
+    now = F.current_timestamp()
+    members = days.withColumn("arrived", now).groupBy("user_id").agg(F.collect_list(F.struct("day", "arrived")).alias("seen"))
+    known = F.filter("seen", lambda s: s["arrived"] != now)
+    before, after = (F.array_sort(F.transform(seen, lambda s: s["day"])) for seen in (known, F.col("seen")))
+    changes = members.select(F.explode(F.concat(_status_changes(before, -1), _status_changes(after, 1))).alias("change")).select("change.*")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("calendar_date", "user_status").agg(F.sum("delta").alias("delta"))
+        batch_writer(sink)(sums.where("delta != 0"), batch_id)
+
+    run_query(changes.writeStream.outputMode("update").foreachBatch(store), checkpoint, trigger)
 
 
 def read_growth_daily(spark: SparkSession, sink: str) -> DataFrame:

@@ -72,6 +72,22 @@ def test_late_row_restates_later_day(spark, tmp_path):
     assert rows == {D(2025, 3, 1): (1, 0, 0), D(2025, 3, 2): (0, 1, 0), D(2025, 3, 3): (0, 1, 0)}
 
 
+def test_growth_sink_grows_with_dates_not_members(spark, tmp_path):
+    # Invented rows: 50 members earn on two days in a row; half of them come back with a repeated row and a new day.
+    def earn(day, members):
+        return [(utc(2025, 3, day, 9), f"u{i}", "miles_earned", "dining", 10.0, "iOS", None, "SG") for i in members]
+
+    landing, ckpt, sink = f"{tmp_path}/landing", f"{tmp_path}/ckpt", f"{tmp_path}/sink"
+    land(raw_frame(spark, earn(1, range(50)) + earn(2, range(50))), landing, 0)
+    metrics.run_growth_daily(spark, f"{landing}/*", ckpt, sink)
+    land(raw_frame(spark, earn(2, range(25)) + earn(4, range(25))), landing, 1)
+    metrics.run_growth_daily(spark, f"{landing}/*", ckpt, sink)
+    stored = spark.read.parquet(f"{sink}/batch_id=*").select("calendar_date", "user_status", "delta")
+    assert rows_of(stored) == [(D(2025, 3, 1), "new", 50), (D(2025, 3, 2), "retained", 50), (D(2025, 3, 4), "resurrected", 25)]
+    rows = {r[0]: r[1:4] for r in metrics.read_growth_daily(spark, sink).collect()}
+    assert rows == {D(2025, 3, 1): (50, 0, 0), D(2025, 3, 2): (0, 50, 0), D(2025, 3, 4): (0, 0, 25)}
+
+
 def test_new_members_revised_by_late_rows(spark, tmp_path):
     # Invented rows: u1 first seen on 03-05, then a late row moves their first date to 03-01.
     landing, ckpt, sink = f"{tmp_path}/landing", f"{tmp_path}/ckpt", f"{tmp_path}/sink"
