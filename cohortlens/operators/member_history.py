@@ -37,15 +37,11 @@ def histories(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     primary = is_primary("event_type")
     used = F.when(primary & (F.col("event_date") < F.lit(cutoff)), F.struct("event_type", "transaction_category"))
     earned = F.col("event_type") == "miles_earned"
-    rows = fact.groupBy("user_id", "event_date", primary.alias("core"), used.alias("used"), *_TOUCH).agg(
-        F.min("event_time").alias("event_time"),
-        F.sum(F.when(earned, F.col("miles_amount"))).alias("miles"),
-        F.count_if(earned).alias("earns"),
-    )
     first = lambda name: F.min(F.when(F.col("event_time").isNotNull(), F.struct("event_time", F.col(name).isNull().alias("missing"), F.col(name).alias("value"))))
-    days = rows.groupBy("user_id", "event_date").agg(
-        F.max("core").alias("core"), F.collect_set("used").alias("used"),
-        F.sum("miles").alias("miles"), F.sum("earns").alias("earns"), *(first(name).alias(name) for name in _TOUCH),
+    # one step from rows to member-days: few rows of a day are equal in all that is kept of them
+    days = fact.groupBy("user_id", "event_date").agg(
+        F.max(primary).alias("core"), F.collect_set(used).alias("used"),
+        F.sum(F.when(earned, F.col("miles_amount"))).alias("miles"), F.count_if(earned).alias("earns"), *(first(name).alias(name) for name in _TOUCH),
     )
     day = F.unix_date("event_date")
     # as a struct's minimum over days, the first touch needs no window
@@ -88,22 +84,27 @@ def _where(condition: Column, entries: Column) -> Column:
     return F.when(condition, entries).otherwise(F.array().cast("array<struct<measure:string,label:string,at:int>>"))
 
 
+def _periods(days: str, grain: str) -> Column:
+    """The first days of the periods that sorted ``days`` fall into."""
+    return F.array_distinct(F.transform(days, lambda day: F.unix_date(period_start(F.date_from_unix_date(day), grain))))
+
+
 def _period_entries(grain: str, known: Column) -> list[Column]:
     """The periods in which a member was active, and its status in those with a primary action."""
-    start = lambda day: F.unix_date(period_start(F.date_from_unix_date(day), grain))
-    periods, core = F.array_distinct(F.transform("days", start)), F.array_distinct(F.transform("core_days", start))
+    periods, core = F.col(f"{grain}_periods"), F.col(f"core_{grain}_periods")
+    # each period beside the one before it
+    earlier = F.slice(F.concat(F.array(F.lit(None).cast("int")), core), 1, F.size(core))
 
-    def status(period: Column, place: Column) -> Column:
-        before = F.get(core, place - 1)
+    def status(period: Column, before: Column) -> Column:
         following = before + {"day": 1, "week": 7}[grain] if grain != "month" else F.unix_date(F.add_months(F.date_from_unix_date(before), 1))
-        name = F.when(before.isNull(), "new").when(period == following, "retained").otherwise("resurrected")
-        return _entry(F.concat(F.lit(f"{grain}:"), name), period)
+        name = F.when(before.isNull(), f"{grain}:new").when(period == following, f"{grain}:retained").otherwise(f"{grain}:resurrected")
+        return _entry(name, period)
 
     return [
         # a period whose rows all lack a member still has a line in the metric
         F.transform(periods, lambda p: _entry(f"{grain}:rows", p)),
         _where(known, F.transform(periods, lambda p: _entry(f"{grain}:active", p))),
-        _where(known, F.transform(core, status)),
+        _where(known, F.zip_with(core, earlier, status)),
     ]
 
 
@@ -126,7 +127,7 @@ def member_counts(members: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataF
     known, first = F.col("user_id").isNotNull(), F.get("days", 0)
     amounts = F.filter(F.transform("earned", lambda e: e["miles"]), lambda m: m.isNotNull())
     earnings = F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda total, m: total + m))
-    band, has_band = earnings_bucket(earnings), known & (F.size("earned") > 0)
+    band, has_band = F.col("band"), known & (F.size("earned") > 0)
     counted = F.filter("days", lambda day: F.date_from_unix_date(day) < F.lit(cutoff))
     months = F.array_distinct(F.transform("used", lambda u: F.unix_date(u["month"])))
     parts = [part for grain in ("day", "week", "month") for part in _period_entries(grain, known)]
@@ -138,8 +139,10 @@ def member_counts(members: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataF
         _where(known, F.transform("used", lambda u: _entry(F.concat(F.lit("category:"), u["event_type"]), F.unix_date(u["month"]), u["category"]))),
         _where(known, F.transform(months, lambda month: _entry("month:spenders", month))),
     ]
+    # columns of their own, or they would be computed again for each day of a member
+    prepared = {f"{kind}{grain}_periods": _periods(f"{kind}days", grain) for kind in ("", "core_") for grain in ("day", "week", "month")}
     lists = F.explode(F.array(*parts)).alias("entries")
-    counts = members.select(lists).select(F.explode("entries").alias("entry")).select("entry.*")
+    counts = members.withColumns(prepared | {"band": earnings_bucket(earnings)}).select(lists).select(F.explode("entries").alias("entry")).select("entry.*")
     return counts.groupBy("measure", "label", "at").agg(F.count("*").alias("n")).withColumn("miles", F.lit(None).cast("double"))
 
 

@@ -124,3 +124,16 @@ def test_detector_flags_raw_rows_shuffled_by_member(spark, small_dir):
     if plan.nodeName() == "AdaptiveSparkPlan":
         plan = plan.initialPlan()
     assert _raw_rows_reach_member_shuffle(plan)
+
+
+def test_member_histories_shuffle_rows_once_per_reduction(spark, small_dir):
+    from cohortlens.operators.member_history import histories
+    from cohortlens.operators.staging import stage_events
+    from cohortlens.sources.tables import read_miles_events
+
+    plan = histories(stage_events(read_miles_events(spark, small_dir)))._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    # rows to member-days, and member-days to members
+    assert plan.toString().count("Exchange hashpartitioning") == 2
+    assert not _raw_rows_reach_member_shuffle(plan)
